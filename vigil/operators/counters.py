@@ -53,7 +53,8 @@ def counter_error_ratio(samples: DataFrame, size="2 s", counters: dict | None =
     s = (samples.where(F.col("value").isNotNull() & F.col("metric").isin(all_codes))
          .withColumn("direction", direction).withColumn("_slot", slot)
          .withColumn("window_start", window_start("ts", size)))
-    pick = lambda i: latest(F.struct("value", "ts", "seq"), when=F.col("_slot") == i)
+    def pick(i):
+        return latest(F.struct("value", "ts", "seq"), when=F.col("_slot") == i)
     g = s.groupBy("host", "instance", "direction", "window_start").agg(*[pick(i).alias(f"p{i}") for i in range(4)])
     g = g.where(F.col("p0").isNotNull() & F.col("p1").isNotNull() & F.col("p2").isNotNull()
                 & F.col("p3").isNotNull())

@@ -254,7 +254,8 @@ def load_ratio(items: DataFrame, size="5 s") -> DataFrame:
     """Per ip and window: latest 1-minute load over latest 5-minute load."""
     s = items.where(F.col("value").isNotNull() & F.col("oid").isin(C.OID_LOAD_1, C.OID_LOAD_5))
     s = s.withColumn("window_start", window_start("ts", size))
-    pick = lambda o: latest(F.struct("value", "ts", "seq"), when=F.col("oid") == o)
+    def pick(o):
+        return latest(F.struct("value", "ts", "seq"), when=F.col("oid") == o)
     g = s.groupBy("ip", "window_start").agg(pick(C.OID_LOAD_1).alias("l1"), pick(C.OID_LOAD_5).alias("l5"))
     g = g.where(F.col("l1").isNotNull() & F.col("l5").isNotNull())
     st = _latest_stamp(F.col("l1"), F.col("l5"))

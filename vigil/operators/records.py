@@ -57,11 +57,14 @@ def alert_code(*cols) -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def alarm_records(alerts: DataFrame) -> DataFrame:
-    """Graded alerts -> alarm table records with description and rule text."""
+def alarm_records(alerts: DataFrame, keep=()) -> DataFrame:
+    """Graded alerts -> alarm table records with description and rule text.
+
+    ``keep`` names extra alert columns to carry in front.
+    """
     a = alerts.withColumn("_us", F.unix_micros("ts"))
     return a.select(
-        "host", "metric", "instance", "ts",
+        *keep, "host", "metric", "instance", "ts",
         alert_code("host", "metric", "instance", "_us", "level").alias("code"),
         F.col("name_local").alias("name"),
         "asset_id",
@@ -79,13 +82,16 @@ def alarm_records(alerts: DataFrame) -> DataFrame:
 def condensed_alarms(alerts: DataFrame, burst_n: int = 3, burst_within="10 s",
                      escalation_within="20 s") -> DataFrame:
     """Alarm records of alerts chosen by bursts and by escalations, with ``pattern``."""
-    key = ["host", "metric", "seq"]
+    key = ["host", "metric", "instance", "ts", "seq", "level"]
     b = patterns.alert_bursts(alerts, burst_n, burst_within).select(*key).withColumn("pattern", F.lit("burst"))
     e = patterns.alert_escalations(alerts, escalation_within).select(*key).withColumn(
         "pattern", F.lit("escalation"))
-    chosen = b.unionByName(e)
-    recs = alarm_records(alerts.join(chosen, key, "inner"))
-    return recs.select("pattern", *[c for c in recs.columns if c != "pattern"])
+    chosen = b.unionByName(e).select(*[F.col(k).alias(f"_c_{k}") for k in key], "pattern")
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & alerts[k].eqNullSafe(chosen[f"_c_{k}"])
+    recs = alarm_records(alerts.join(chosen, cond, "inner"), keep=["pattern"])
+    return recs.dropDuplicates(["pattern", "host", "metric", "instance", "ts", "level_id"])
 
 
 def disk_labels(samples: DataFrame, code: str = C.WIN_VOLUME_LABEL) -> DataFrame:

@@ -53,24 +53,25 @@ def parse_coded(raw: DataFrame, sep: str = "_") -> DataFrame:
     'bad_time'.  ``sep`` separates the five code parts ('_' in the current
     feed, '|' in the older one).
     """
-    p = F.col("payload")
-    j = F.from_json(p, CODED_SCHEMA)
+    parsed = parse_once(raw, "payload", CODED_SCHEMA, "_j")
+    j = F.col("_j")
     code = F.trim(j["code"])
-    base = F.substring_index(code, ".", 1)
-    parts = F.transform(F.split(base, re.escape(sep)), lambda x: F.trim(x))
-    df = raw.select(
+    parts = F.transform(F.split(F.substring_index(code, ".", 1), re.escape(sep)), lambda x: F.trim(x))
+    df = parsed.select(
         "*",
-        j.alias("_j"),
         code.alias("_code"),
         F.trim(j["host"]).alias("_host"),
         parts.alias("_parts"),
         _message_time(j["time"]).alias("_ts"),
     )
+    p = F.col("payload")
     inst = F.when(F.instr(F.col("_code"), ".") > 0,
                   F.trim(F.expr("substring(_code, instr(_code, '.') + 1)")))
+    # from_json may keep fields parsed before a syntax error, so validity is tested apart.
+    is_object = F.json_object_keys(p).isNotNull()
     reason = (
         F.when(p.isNull() | (F.trim(p) == ""), "empty")
-        .when(F.json_object_keys(p).isNull(), "invalid_json")
+        .when(~is_object, "invalid_json")
         .when(F.col("_host").isNull() | (F.col("_host") == ""), "missing_host")
         .when(F.col("_code").isNull(), "missing_code")
         .when((F.size("_parts") != 5) | F.exists("_parts", lambda x: x == ""), "bad_code")
@@ -91,6 +92,16 @@ def parse_coded(raw: DataFrame, sep: str = "_") -> DataFrame:
     )
 
 
+def parse_once(df: DataFrame, column: str, schema: str, alias: str) -> DataFrame:
+    """Add the parsed JSON struct of ``column`` as ``alias``, parsed once per row.
+
+    The struct comes out of a one-row generator.  Filters on fields derived
+    from it then stay above the generator: they are neither pushed into an
+    earlier stage nor re-parse the text once per referenced field.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.from_json(F.col(column), schema).alias(alias)))))
+
+
 def unique_payloads(raw: DataFrame) -> DataFrame:
     """One row per distinct payload text, with its smallest offset."""
     return raw.groupBy("payload").agg(F.min("seq").alias("seq"))
@@ -161,8 +172,7 @@ def ingest_oid_metrics(raw: DataFrame) -> DataFrame:
     per distinct payload text with its smallest offset.
     """
     u = unique_payloads(raw.select("payload", "seq"))
-    j = F.from_json("payload", OID_SCHEMA)
-    df = u.select("seq", "payload", j.alias("j"))
+    df = parse_once(u, "payload", OID_SCHEMA, "j")
     clock = F.col("j.clock").try_cast("bigint")
     ok = (F.json_object_keys("payload").isNotNull()
           & F.trim(F.col("j.ip")).isNotNull() & (F.trim(F.col("j.ip")) != "")
@@ -240,8 +250,7 @@ def ingest_labelled_metrics(raw: DataFrame) -> DataFrame:
     name and an unreadable time.  One row per distinct payload text.
     """
     u = unique_payloads(raw.select("payload", "seq"))
-    j = F.from_json("payload", LABELLED_SCHEMA)
-    df = u.select("seq", "payload", j.alias("j"))
+    df = parse_once(u, "payload", LABELLED_SCHEMA, "j")
     name = F.trim(F.col("j.name"))
     parts = F.split(name, "_", 2)
     t = F.trim(F.col("j.timestamp"))
