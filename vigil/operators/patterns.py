@@ -12,7 +12,6 @@ finite-state scan in bounded chunks (see :func:`alert_bursts`).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ def _span_us(a, b):
     return F.unix_micros(b) - F.unix_micros(a)
 
 
-def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int = 8192) -> DataFrame:
+def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int = 2048) -> DataFrame:
     """Per (host, metric): n successive alerts spanning less than ``within``.
 
     Scanning alerts in (ts, seq) order from the first: at position i, when
@@ -37,9 +36,10 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
     greedy skip is a finite-state scan whose only carried state is how far
     the last match reaches past a position (0..n-1).  Each key's sequence is
     cut into chunks of ``chunk_rows`` positions; every chunk is scanned once
-    per possible entry state in a bounded pandas group, and the chunk exit
-    states are then chained per key over the small table of chunk
-    transitions.  No group ever holds more than one chunk of alerts.
+    per possible entry state with an ``aggregate`` over its sorted rows, and
+    the chunk exit states are then chained per key over the small table of
+    chunk transitions.  No group holds more than one chunk of alerts, and
+    everything runs in the JVM.
     """
     key = ["host", "metric"]
     w = Window.partitionBy(*key).orderBy("ts", "seq")
@@ -49,52 +49,38 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
          .withColumn("last_ts", F.lead("ts", n - 1).over(w)))
     a = a.withColumn("cand", F.col("last_ts").isNotNull() & (_span_us(F.col("ts"), F.col("last_ts")) < span))
     a = a.withColumn("chunk", (F.col("pos") / F.lit(chunk_rows)).cast("long"))
-
-    out_schema = ("host string, metric string, chunk long, entry int, exit int, instance string, "
-                  "ts timestamp, seq long, level int, value double, asset_id long, last_ts timestamp")
-
-    def scan_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable").reset_index(drop=True)
-        cand = pdf["cand"].to_numpy()
-        size = len(pdf)
-        rows = []
-        for entry in range(n):
-            i = entry
-            picked = []
-            while i < size:
-                if cand[i]:
-                    picked.append(i)
-                    i += n
-                else:
-                    i += 1
-            sel = pdf.iloc[picked].copy()
-            sel["entry"] = entry
-            sel["exit"] = -1
-            rows.append(sel)
-            marker = pdf.iloc[[0]].copy()
-            marker["entry"] = entry
-            marker["exit"] = i - size
-            rows.append(marker)
-        out = pd.concat(rows, ignore_index=True)
-        return out[[c.split()[0] for c in out_schema.split(", ")]]
-
-    scanned = a.groupBy("host", "metric", "chunk").applyInPandas(scan_chunk, out_schema)
-    trans = scanned.where(F.col("exit") >= 0).select("host", "metric", "chunk", "entry", "exit")
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        table = {(int(c), int(e)): int(x) for c, e, x in zip(pdf["chunk"], pdf["entry"], pdf["exit"])}
-        chunks = sorted({int(c) for c in pdf["chunk"]})
-        state, out = 0, []
-        for c in chunks:
-            out.append((c, state))
-            state = table[(c, state)]
-        return pd.DataFrame({"host": pdf["host"].iloc[0], "metric": pdf["metric"].iloc[0],
-                             "chunk": [c for c, _ in out], "entry": [s for _, s in out]})
-
-    entries = trans.groupBy("host", "metric").applyInPandas(
-        chain, "host string, metric string, chunk long, entry int")
-    picked = scanned.where(F.col("exit") < 0).join(entries, ["host", "metric", "chunk", "entry"], "left_semi")
-    return picked.select(*BURST_COLUMNS)
+    row = F.struct("pos", "cand", *BURST_COLUMNS[2:])
+    per = a.groupBy(*key, "chunk").agg(F.array_sort(F.collect_list(row)).alias("_rows"),
+                                       F.min("pos").alias("_base"), F.count(F.lit(1)).alias("_size"))
+    empty = F.array().cast(f"array<{per.schema['_rows'].dataType.elementType.simpleString()}>")
+
+    def scan(entry: int):
+        def step(acc, x):
+            at_next = x["pos"] == acc["next"]
+            take = F.struct((acc["next"] + n).alias("next"), F.concat(acc["picks"], F.array(x)).alias("picks"))
+            skip = F.struct((acc["next"] + 1).alias("next"), acc["picks"].alias("picks"))
+            return F.when(at_next & x["cand"], take).when(at_next, skip).otherwise(acc)
+        init = F.struct((F.col("_base") + entry).alias("next"), empty.alias("picks"))
+        return F.aggregate("_rows", init, step)
+
+    scans = per.select(*key, "chunk", "_base", "_size", *[scan(e).alias(f"_s{e}") for e in range(n)])
+    scans = scans.select(
+        *key, "chunk",
+        F.array(*[(F.col(f"_s{e}.next") - F.col("_base") - F.col("_size")).cast("int") for e in range(n)])
+        .alias("_exit"),
+        F.array(*[F.col(f"_s{e}.picks") for e in range(n)]).alias("_picks"))
+    # Chain the chunks of each key: entry(c + 1) = exit of chunk c entered at entry(c).
+    trans = scans.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("chunk", "_exit"))).alias("_t"))
+    chained = F.aggregate(
+        "_t",
+        F.struct(F.lit(0).alias("state"), F.array().cast("array<int>").alias("entries")),
+        lambda acc, t: F.struct(F.element_at(t["_exit"], acc["state"] + 1).alias("state"),
+                                F.concat(acc["entries"], F.array(acc["state"])).alias("entries")))
+    entries = trans.select(*key, F.posexplode(chained["entries"]).alias("chunk", "entry"))
+    entries = entries.withColumn("chunk", F.col("chunk").cast("long"))
+    picked = scans.join(entries, [*key, "chunk"], "inner").select(
+        *key, F.explode(F.element_at("_picks", F.col("entry") + 1)).alias("p"))
+    return picked.select(*key, *[F.col(f"p.{c}").alias(c) for c in BURST_COLUMNS[2:]])
 
 
 ESCALATION_COLUMNS = ["host", "metric", "instance", "ts", "seq", "level", "value", "asset_id", "first_ts"]
