@@ -81,8 +81,10 @@ def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, siz
     d = job_dir(spark, "metric_alarm_job", out)
     raw = land_feed(spark, root, "metric_feed", f"{d}/landed/metric_feed", f"{d}/checkpoints/metric_feed")
     stores.append_new(spark, f"{d}/quarantine", feeds.quarantine_records(raw), ["seq"])
-    samples = feeds.ingest_coded_metrics(raw)
-    g = gauge_rows(samples, size)
+    # Typed samples and gauges are written once and read back: every derivation
+    # and both sinks then start from a table instead of re-parsing the feed.
+    samples = stores.materialize(spark, f"{d}/samples", feeds.ingest_coded_metrics(raw))
+    g = stores.materialize(spark, f"{d}/gauges", gauge_rows(samples, size))
     stores.write_points(spark, f"{d}/points", records.series_points(g))
     th = common.thresholds(spark, root)
     alerts = rules.grade_alerts(g, th)
@@ -103,7 +105,7 @@ def zabbix_item_job(spark: SparkSession, root: str, out: str | None = None, size
     """
     d = job_dir(spark, "zabbix_item_job", out)
     raw = land_feed(spark, root, "oid_feed", f"{d}/landed/oid_feed", f"{d}/checkpoints/oid_feed")
-    items = feeds.ingest_oid_metrics(raw)
+    items = stores.materialize(spark, f"{d}/items", feeds.ingest_oid_metrics(raw))
     text = records.text_metrics(items)
     stores.upsert_snapshot(spark, f"{d}/text_metrics", text, ["row_key"], _run_day(items))
     stores.append_new(spark, f"{d}/load_ratio", gauges.load_ratio(items, size), ["ip", "window_start"])
@@ -158,7 +160,7 @@ def network_points_input(samples: DataFrame, size="2 s") -> DataFrame:
 def network_device_job(spark: SparkSession, root: str, out: str | None = None, size="2 s") -> DataFrame:
     """Network device points and the port registry."""
     d = job_dir(spark, "network_device_job", out)
-    samples = common.samples(spark, root)
+    samples = stores.materialize(spark, f"{d}/samples", common.samples(spark, root))
     pts = records.series_points(network_points_input(samples, size))
     stores.write_points(spark, f"{d}/points", pts)
     stores.append_new(spark, f"{d}/port_registry", records.port_registry(samples), ["host", "port"])

@@ -119,6 +119,19 @@ def _has_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def materialize(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new version of a working table and read it back.
+
+    Cuts the lineage for intermediate tables that several outputs share;
+    each run writes a fresh version folder, so nothing being read is
+    replaced.
+    """
+    versions = [int(v) for v in _subdirs(spark, target, "v=")]
+    path = f"{target}/v={(max(versions) + 1) if versions else 1:06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_points(spark: SparkSession, target: str, points: DataFrame) -> None:
     """Append time-series points partitioned by UTC day, once per (series, ts, seq)."""
     from vigil.functions.columns import utc_date

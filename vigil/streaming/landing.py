@@ -24,8 +24,8 @@ FEED_SCHEMAS = {
 
 
 def feed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of one feed table in ``root`` as a stream."""
-    r = spark.readStream.schema(FEED_SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """The Parquet files of one feed table in ``root`` (``<table>*.parquet``) as a stream."""
+    r = spark.readStream.schema(FEED_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(root)
