@@ -60,11 +60,14 @@ def test_bursts_match_naive_scan_across_chunks(spark):
     df = alerts(spark, series)
     got = sorted(r[0] for r in rows(patterns.alert_bursts(df, 3, "10 s", chunk_rows=7), "seq"))
     assert got == sorted(expect)
+    # small time buckets spread each key over many partitions; the result is the same
+    got = sorted(r[0] for r in rows(patterns.alert_bursts(df, 3, "10 s", chunk_rows=5, bucket="20 s"), "seq"))
+    assert got == sorted(expect)
 
 
-def esc_seqs(spark, levels, within="20 s"):
+def esc_seqs(spark, levels, within="20 s", bucket="1 hour"):
     df = alerts(spark, {("h", "m"): [(i, lv) for i, lv in enumerate(levels)]})
-    return [r[0] for r in rows(patterns.alert_escalations(df, within), "seq")]
+    return [r[0] for r in rows(patterns.alert_escalations(df, within, bucket), "seq")]
 
 
 def test_escalation_cases(spark):
@@ -102,6 +105,7 @@ def test_escalations_match_naive_scan(spark):
         times = list(range(len(seeded)))
         expect = [k + 1 for k in naive_escalations(seeded, times, 6)]
         assert esc_seqs(spark, seeded, "6 s") == expect
+        assert esc_seqs(spark, seeded, "6 s", bucket="7 s") == expect
 
 
 def test_repeated_failures(spark):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import duration_us
+from vigil.operators.sequences import attach_offset, next_position, positions, time_bucket
 
 BURST_COLUMNS = ["host", "metric", "instance", "ts", "seq", "level", "value", "asset_id", "last_ts"]
 
@@ -24,7 +25,8 @@ def _span_us(a, b):
     return F.unix_micros(b) - F.unix_micros(a)
 
 
-def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int = 2048) -> DataFrame:
+def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int = 2048,
+                 bucket="1 hour") -> DataFrame:
     """Per (host, metric): n successive alerts spanning less than ``within``.
 
     Scanning alerts in (ts, seq) order from the first: at position i, when
@@ -32,8 +34,9 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
     and the scan resumes at i+n; otherwise at i+1.  ``last_ts`` is the time
     of alert i+n-1.
 
-    Whether a position starts a match is a window function (``lead``).  The
-    greedy skip is a finite-state scan whose only carried state is how far
+    Positions come from :func:`positions` (rows spread over ``bucket`` time
+    buckets) and the time of alert i+n-1 from an equi-join on position, so
+    no key is processed by a single task.  The greedy skip is a finite-state scan whose only carried state is how far
     the last match reaches past a position (0..n-1).  Each key's sequence is
     cut into chunks of ``chunk_rows`` positions; every chunk is scanned once
     per possible entry state with an ``aggregate`` over its sorted rows, and
@@ -42,11 +45,10 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
     everything runs in the JVM.
     """
     key = ["host", "metric"]
-    w = Window.partitionBy(*key).orderBy("ts", "seq")
     span = duration_us(within)
-    a = (alerts.select(*BURST_COLUMNS[:-1])
-         .withColumn("pos", F.row_number().over(w) - 1)
-         .withColumn("last_ts", F.lead("ts", n - 1).over(w)))
+    a = alerts.select(*BURST_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket))
+    a = positions(a, key, ["ts", "seq"], "_b")
+    a = attach_offset(a, key, n - 1, ["ts"], "_end_").withColumnRenamed("_end_ts", "last_ts")
     a = a.withColumn("cand", F.col("last_ts").isNotNull() & (_span_us(F.col("ts"), F.col("last_ts")) < span))
     a = a.withColumn("chunk", (F.col("pos") / F.lit(chunk_rows)).cast("long"))
     row = F.struct("pos", "cand", *BURST_COLUMNS[2:])
@@ -86,7 +88,7 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
 ESCALATION_COLUMNS = ["host", "metric", "instance", "ts", "seq", "level", "value", "asset_id", "first_ts"]
 
 
-def alert_escalations(alerts: DataFrame, within="20 s") -> DataFrame:
+def alert_escalations(alerts: DataFrame, within="20 s", bucket="1 hour") -> DataFrame:
     """Per (host, metric): adjacent levels 1, 2, 3, 4, then the next level-4
     alert, all within ``within``; the final alert is emitted with ``first_ts``.
 
@@ -94,20 +96,28 @@ def alert_escalations(alerts: DataFrame, within="20 s") -> DataFrame:
     after the final alert of the last kept one.  A candidate can only overlap
     its neighbours (its final alert is the first level 4 after its own 4),
     so in every chain of overlapping candidates the 1st, 3rd, ... are kept.
+
+    Positions, the levels of the next three alerts and the next level-4
+    alert are computed over (key, time bucket) partitions and equi-joins on
+    position, so a hot key is spread over many tasks; only the candidates,
+    a small subset, are ordered per key to resolve overlaps.
     """
     key = ["host", "metric"]
     span = duration_us(within)
-    w = Window.partitionBy(*key).orderBy("ts", "seq")
-    rev = Window.partitionBy(*key).orderBy(F.col("ts").desc(), F.col("seq").desc())
-    a = alerts.select(*ESCALATION_COLUMNS[:-1]).withColumn("pos", F.row_number().over(w))
-    me = F.struct("pos", "instance", "ts", "seq", "level", "value", "asset_id")
-    # Nearest level-4 alert strictly after each row (later rows come first in ``rev``).
-    a = a.withColumn("next4", F.last(F.when(F.col("level") == 4, me), ignorenulls=True)
-                     .over(rev.rowsBetween(Window.unboundedPreceding, -1)))
-    a = a.select("*", *[F.lead("level", k).over(w).alias(f"_l{k}") for k in (1, 2, 3)],
-                 F.lead("next4", 3).over(w).alias("final"))
-    a = a.where((F.col("level") == 1) & (F.col("_l1") == 2) & (F.col("_l2") == 3) & (F.col("_l3") == 4))
-    c = a.where(F.col("final").isNotNull() & (_span_us(F.col("ts"), F.col("final.ts")) < span))
+    a = alerts.select(*ESCALATION_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket))
+    a = positions(a, key, ["ts", "seq"], "_b")
+    ahead = a.select(*key, "level", F.explode(F.array(*[
+        F.struct((F.col("pos") - F.lit(k)).alias("p"), F.lit(k).alias("k")) for k in (1, 2, 3)])).alias("x"))
+    ahead = ahead.groupBy(*key, F.col("x.p").alias("pos")).agg(
+        *[F.max(F.when(F.col("x.k") == k, F.col("level"))).alias(f"_l{k}") for k in (1, 2, 3)])
+    starts = (a.where(F.col("level") == 1).join(ahead, [*key, "pos"], "inner")
+              .where((F.col("_l1") == 2) & (F.col("_l2") == 3) & (F.col("_l3") == 4)))
+    nxt = next_position(a, key, F.col("level") == 4, "_b", "_next4").select(
+        *key, (F.col("pos") - F.lit(3)).alias("pos"), "_next4")
+    starts = starts.join(nxt, [*key, "pos"], "inner").where(F.col("_next4").isNotNull())
+    final = a.select(*key, F.col("pos").alias("_next4"),
+                     F.struct("pos", "instance", "ts", "seq", "level", "value", "asset_id").alias("final"))
+    c = starts.join(final, [*key, "_next4"], "inner").where(_span_us(F.col("ts"), F.col("final.ts")) < span)
     wc = Window.partitionBy(*key).orderBy("pos")
     prev_final = F.lag("final.pos").over(wc)
     c = c.withColumn("_new", F.when(prev_final.isNull() | (F.col("pos") > prev_final), 1).otherwise(0))

@@ -67,7 +67,7 @@ def named_port_rates(samples: DataFrame, codes=None) -> DataFrame:
     """
     codes = C.ZTE_PORT_RATES if codes is None else codes
     parts = F.split(F.col("instance"), r"\.")
-    nums = F.transform(parts, lambda p: F.when(p.rlike("^[0-9]{1,3}$"), p.cast("int")))
+    nums = F.transform(parts, lambda p: F.when(p.rlike("^[0-9]+$"), p.try_cast("int")))
     valid = F.forall(nums, lambda n: n.isNotNull() & (n >= 1) & (n <= 127))
     name = F.array_join(F.transform(nums, lambda n: F.char(n)), "")
     return (samples.where(F.col("metric").isin(codes) & F.col("value").isNotNull()
