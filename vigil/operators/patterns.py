@@ -16,11 +16,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import duration_us
+from vigil.session import checkpoint_dir
 from vigil.operators.sequences import attach_offset, next_position, positions, time_bucket
 
 BURST_COLUMNS = ["host", "metric", "instance", "ts", "seq", "level", "value", "asset_id", "last_ts"]
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the cluster's checkpoint folder.
+
+    The keyed scans read their input several times (positions, offsets,
+    chunk scans); checkpointing it once keeps the upstream plan from being
+    recomputed for every use.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _span_us(a, b):
     return F.unix_micros(b) - F.unix_micros(a)
 
@@ -46,7 +58,7 @@ def alert_bursts(alerts: DataFrame, n: int = 3, within="10 s", chunk_rows: int =
     """
     key = ["host", "metric"]
     span = duration_us(within)
-    a = alerts.select(*BURST_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket))
+    a = cut_lineage(alerts.select(*BURST_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket)))
     a = positions(a, key, ["ts", "seq"], "_b")
     a = attach_offset(a, key, n - 1, ["ts"], "_end_").withColumnRenamed("_end_ts", "last_ts")
     a = a.withColumn("cand", F.col("last_ts").isNotNull() & (_span_us(F.col("ts"), F.col("last_ts")) < span))
@@ -104,7 +116,7 @@ def alert_escalations(alerts: DataFrame, within="20 s", bucket="1 hour") -> Data
     """
     key = ["host", "metric"]
     span = duration_us(within)
-    a = alerts.select(*ESCALATION_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket))
+    a = cut_lineage(alerts.select(*ESCALATION_COLUMNS[:-1]).withColumn("_b", time_bucket("ts", bucket)))
     a = positions(a, key, ["ts", "seq"], "_b")
     ahead = a.select(*key, "level", F.explode(F.array(*[
         F.struct((F.col("pos") - F.lit(k)).alias("p"), F.lit(k).alias("k")) for k in (1, 2, 3)])).alias("x"))

@@ -83,6 +83,7 @@ def condensed_alarms(alerts: DataFrame, burst_n: int = 3, burst_within="10 s",
                      escalation_within="20 s") -> DataFrame:
     """Alarm records of alerts chosen by bursts and by escalations, with ``pattern``."""
     key = ["host", "metric", "instance", "ts", "seq", "level"]
+    alerts = patterns.cut_lineage(alerts)
     b = patterns.alert_bursts(alerts, burst_n, burst_within).select(*key).withColumn("pattern", F.lit("burst"))
     e = patterns.alert_escalations(alerts, escalation_within).select(*key).withColumn(
         "pattern", F.lit("escalation"))
