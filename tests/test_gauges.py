@@ -105,3 +105,15 @@ def test_operand_ratio_and_top_n(spark):
     assert got == [("mem_used_share", None), ("swap_ratio", 0.25)]
     top = counters.top_n_per_window(samples(spark, items), "1 hour", 3)
     assert rows(top, "rank", "host", "samples") == [(1, "h", 4)]
+
+
+def test_lookups_cross_time_buckets(spark):
+    day = 86400
+    items = [("103_104_104", "C", 0, 4096.0), ("103_105_105", "C", 10, 1000.0),
+             ("103_106_106", "C", 3 * day, 250.0), ("103_105_105", "C", 5 * day, 500.0),
+             ("103_106_106", "C", 6 * day, 250.0)]
+    vol = gauges.volume_usage(samples(spark, items, "101_100"), bucket="1 day")
+    assert rows(vol, "value") == [(0.25,), (0.5,)]
+    rate = [("102_101_103_108_109", None, 0, 1000.0), ("102_101_103_108_109", None, 2 * day, 1000.0 + 8 * day)]
+    got = rows(counters.counter_bit_rate(samples(spark, rate, "102_101"), bucket="1 hour"), "instance", "value")
+    assert got == [(None, 32.0)]

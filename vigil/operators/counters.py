@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from vigil.functions import catalog as C
 from vigil.functions.columns import latest, window_start
+from vigil.operators.sequences import attach_offset, positions, time_bucket
 
 
-def counter_bit_rate(samples: DataFrame, series: dict | None = None) -> DataFrame:
+def counter_bit_rate(samples: DataFrame, series: dict | None = None, bucket="1 day") -> DataFrame:
     """Per (host, counter, instance): 8 * delta bytes / delta seconds.
 
     ``series`` maps a byte-counter code to the metric the rate is stored as.
+    The previous reading of a series is found by position (spread over time
+    buckets) and an equi-join, so one long series is not one task.
     """
     series = C.BIT_RATE_SERIES if series is None else series
     out = F.create_map(*[F.lit(x) for kv in series.items() for x in kv])
     s = samples.where(F.col("value").isNotNull() & F.col("metric").isin(list(series)))
-    w = Window.partitionBy("host", "metric", "instance").orderBy("ts", "seq")
-    s = s.select("host", "metric", "instance", "ts", "seq", "value",
-                 F.lag("value").over(w).alias("_pv"), F.lag("ts").over(w).alias("_pt"))
+    s = s.select("host", "metric", "instance", "ts", "seq", "value").withColumn("_b", time_bucket("ts", bucket))
+    key = ["host", "metric", "instance"]
+    s = positions(s.withColumn("instance", F.coalesce("instance", F.lit("\u0000"))), key, ["ts", "seq"], "_b")
+    s = attach_offset(s, key, -1, ["value", "ts"], "_p").withColumnRenamed("_pvalue", "_pv") \
+        .withColumnRenamed("_pts", "_pt")
+    s = s.withColumn("instance", F.when(F.col("instance") != "\u0000", F.col("instance")))
     secs = (F.unix_micros("ts") - F.unix_micros("_pt")) / F.lit(1_000_000.0)
     s = s.where(F.col("_pv").isNotNull() & (F.col("value") >= F.col("_pv")) & (secs > 0))
     return s.select("host", F.element_at(out, F.col("metric")).alias("metric"), "instance",

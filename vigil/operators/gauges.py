@@ -154,22 +154,23 @@ def cpu_average(samples: DataFrame, size="2 s", code: str = C.WIN_CPU) -> DataFr
         "host", "window_start", F.lit(code).alias("metric"), "value", "st.ts", "st.seq")
 
 
-def volume_usage(samples: DataFrame) -> DataFrame:
+def volume_usage(samples: DataFrame, bucket="1 day") -> DataFrame:
     """Usage fraction of each Windows volume per used-blocks sample.
 
     Block size and block count are the latest of the volume at or before the
-    sample by (ts, seq) - an as-of lookup done with ``last(ignorenulls)``
-    over the volume's ordered samples, one sort per volume.
+    sample by (ts, seq) - an as-of lookup: a running ``last(ignorenulls)``
+    inside (volume, time bucket) partitions, falling back to the volume's
+    earlier buckets, so one long-lived volume is not one task.
     """
-    from pyspark.sql import Window
+    from vigil.operators.sequences import last_at_or_before, time_bucket
     s = samples.where((F.col("family") == C.WINDOWS) & F.col("value").isNotNull()
                       & F.col("instance").isNotNull()
                       & F.col("metric").isin(C.WIN_BLOCK_SIZE, C.WIN_BLOCKS, C.WIN_BLOCKS_USED))
-    w = (Window.partitionBy("host", "instance").orderBy("ts", "seq")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    bs = F.last(F.when(F.col("metric") == C.WIN_BLOCK_SIZE, F.col("value")), ignorenulls=True).over(w)
-    nb = F.last(F.when(F.col("metric") == C.WIN_BLOCKS, F.col("value")), ignorenulls=True).over(w)
-    s = s.select("*", bs.alias("_bs"), nb.alias("_nb")).where(
+    s = s.select("host", "instance", "metric", "value", "ts", "seq").withColumn("_b", time_bucket("ts", bucket))
+    key = ["host", "instance"]
+    s = last_at_or_before(s, key, F.when(F.col("metric") == C.WIN_BLOCK_SIZE, F.col("value")), "_b", "_bs")
+    s = last_at_or_before(s, key, F.when(F.col("metric") == C.WIN_BLOCKS, F.col("value")), "_b", "_nb")
+    s = s.where(
         (F.col("metric") == C.WIN_BLOCKS_USED) & F.col("_bs").isNotNull() & F.col("_nb").isNotNull())
     cap = F.col("_bs") * F.col("_nb")
     used = F.col("value") * F.col("_bs")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import duration_us
 from vigil.session import checkpoint_dir
-from vigil.operators.sequences import attach_offset, next_position, positions, time_bucket
+from vigil.operators.sequences import attach_offset, count_ahead, next_position, positions, time_bucket
 
 BURST_COLUMNS = ["host", "metric", "instance", "ts", "seq", "level", "value", "asset_id", "last_ts"]
 
@@ -142,22 +142,29 @@ def alert_escalations(alerts: DataFrame, within="20 s", bucket="1 hour") -> Data
                        F.col("final.asset_id").alias("asset_id"), F.col("ts").alias("first_ts"))
 
 
-def repeated_failures(logs: DataFrame, n: int = 3, within="30 s", word: str = "fail") -> DataFrame:
+def repeated_failures(logs: DataFrame, n: int = 3, within="30 s", word: str = "fail",
+                      bucket="1 hour") -> DataFrame:
     """Per hostname, every nth failure within ``within`` of the n-1 before it.
 
     Failures are logs with a time whose message contains ``word`` in any
-    letter case.  Matches may share rows.
+    letter case.  Matches may share rows.  Positions are spread over time
+    buckets and the failure n-1 back is found by an equi-join on position.
     """
     f = logs.where(F.col("ts").isNotNull() & F.lower(F.col("message")).contains(word.lower()))
-    w = Window.partitionBy("hostname").orderBy("ts", "seq")
-    f = f.withColumn("first_ts", F.lag("ts", n - 1).over(w))
+    f = f.select("hostname", "seq", "ts", "message").withColumn("_b", time_bucket("ts", bucket))
+    f = positions(f, ["hostname"], ["ts", "seq"], "_b")
+    f = attach_offset(f, ["hostname"], -(n - 1), ["ts"], "_first_").withColumnRenamed("_first_ts", "first_ts")
     return f.where(F.col("first_ts").isNotNull()
                    & (_span_us(F.col("first_ts"), F.col("ts")) < duration_us(within))).select(
         "hostname", "seq", "ts", "first_ts", "message")
 
 
 def alert_runs(alerts: DataFrame, level: int = 1, within="3 s") -> DataFrame:
-    """Per host, for each alert of ``level``: alerts of that level in [ts, ts + within)."""
-    a = alerts.where(F.col("level") == level).withColumn("_us", F.unix_micros("ts"))
-    w = Window.partitionBy("host").orderBy("_us").rangeBetween(0, duration_us(within) - 1)
-    return a.select("host", "seq", "ts", "metric", F.count(F.lit(1)).over(w).alias("run_length"))
+    """Per host, for each alert of ``level``: alerts of that level in [ts, ts + within).
+
+    A range count inside (host, time bucket) partitions, each bucket carrying
+    the reachable start of the next one.
+    """
+    a = alerts.where(F.col("level") == level).select("host", "seq", "ts", "metric")
+    return count_ahead(a, ["host"], duration_us(within), "run_length", duration_us("1 hour")).select(
+        "host", "seq", "ts", "metric", "run_length")

@@ -59,3 +59,42 @@ def next_position(df: DataFrame, keys: list[str], cond, bucket: str, out: str, p
     firsts = firsts.select(*keys, bucket, F.min("_first").over(later_buckets).alias("_after"))
     return (flagged.join(firsts, [*keys, bucket], "inner")
             .withColumn(out, F.coalesce("_in", "_after")).drop("_hit", "_in", "_after"))
+
+
+def last_at_or_before(df: DataFrame, keys: list[str], value, bucket: str, out: str,
+                      order: tuple = ("ts", "seq")) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` at or before each row by ``order``.
+
+    Inside a (key, bucket) partition a running ``last``; rows whose bucket has
+    none yet take the last value of the key's earlier buckets (a small
+    per-key table of per-bucket last values).
+    """
+    d = df.withColumn("_v", value)
+    upto = (Window.partitionBy(*keys, bucket).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    d = d.withColumn("_in", F.last("_v", ignorenulls=True).over(upto))
+    lasts = d.groupBy(*keys, bucket).agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_blast"))
+    earlier = (Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
+    lasts = lasts.select(*keys, bucket, F.last("_blast", ignorenulls=True).over(earlier).alias("_prior"))
+    return (d.join(lasts, [*keys, bucket], "inner")
+            .withColumn(out, F.coalesce("_in", "_prior")).drop("_v", "_in", "_prior"))
+
+
+def count_ahead(df: DataFrame, keys: list[str], span_us: int, out: str, bucket_us: int | None = None) -> DataFrame:
+    """Add ``out``: rows of the same key with ts in [ts, ts + span).
+
+    Rows are bucketed by time (buckets at least ``span`` long); each bucket
+    also receives the early rows of the next bucket that its rows can reach,
+    so a range window inside (key, bucket) sees everything it needs.
+    """
+    b_us = max(bucket_us or 0, span_us, 1)
+    us = F.unix_micros("ts")
+    core = df.withColumn("_us", us).withColumn("_bk", F.floor(F.col("_us") / F.lit(b_us)).cast("long")) \
+        .withColumn("_core", F.lit(True))
+    halo = (core.where(F.col("_us") - F.col("_bk") * F.lit(b_us) < F.lit(span_us))
+            .withColumn("_bk", F.col("_bk") - 1).withColumn("_core", F.lit(False)))
+    both = core.unionByName(halo)
+    w = Window.partitionBy(*keys, "_bk").orderBy("_us").rangeBetween(0, span_us - 1)
+    return (both.withColumn(out, F.count(F.lit(1)).over(w)).where(F.col("_core"))
+            .drop("_us", "_bk", "_core"))
