@@ -9,7 +9,8 @@ Two shared building blocks carry most boards:
 * :func:`category_parents` - each mapping row with its leaf and parent
   category names ('Other' when missing).
 
-``as_of`` fixes "today" as a UTC date; "today" filters are timestamp ranges
+Asset ids are unique in the asset table, so assets are never de-duplicated
+(that would cost a shuffle).  ``as_of`` fixes "today" as a UTC date; "today" filters are timestamp ranges
 so they reach the Parquet scan.
 """
 
@@ -36,8 +37,8 @@ def alarm_counts(alarm: DataFrame) -> DataFrame:
 
 
 def asset_flags(asset: DataFrame, alarm: DataFrame) -> DataFrame:
-    """Assets (one row per id) with ``healthy`` and ``unclosed`` flags."""
-    a = asset.dropDuplicates(["id"])
+    """Assets with ``healthy`` and ``unclosed`` flags."""
+    a = asset
     c = alarm_counts(alarm)
     j = a.join(c, a["id"] == c["asset_id"], "left").drop("asset_id")
     return j.withColumn("healthy", F.col("_alarms").isNull()).withColumn(
@@ -122,7 +123,7 @@ def asset_level_matrix(asset: DataFrame, alarm: DataFrame) -> DataFrame:
     """Per located asset with alarms of level 1-4: its alarm counts per level."""
     c = (alarm.where(F.col("asset_id").isNotNull() & F.col("level_id").between(1, 4))
          .groupBy("asset_id").agg(*[F.count_if(F.col("level_id") == k).alias(f"level{k}") for k in range(1, 5)]))
-    a = asset.dropDuplicates(["id"]).select(
+    a = asset.select(
         F.col("id").alias("asset_id"), "name", "ipv4", _clean("room").alias("room"),
         _clean("zone").alias("zone"), _clean("rack").alias("rack"))
     a = a.where(F.col("room").isNotNull() & F.col("zone").isNotNull() & F.col("rack").isNotNull())
@@ -177,7 +178,7 @@ def category_alarm_ratio(mapping: DataFrame, category: DataFrame, alarm: DataFra
 def category_usage(mapping: DataFrame, category: DataFrame, asset: DataFrame) -> DataFrame:
     """Per parent category: mappings, in use, offline and offline share."""
     m = category_parents(mapping, category)
-    a = asset.dropDuplicates(["id"]).select(F.col("id").alias("asset_id"), "status")
+    a = asset.select(F.col("id").alias("asset_id"), "status")
     j = m.join(a, "asset_id", "left")
     g = j.groupBy("parent").agg(F.count(F.lit(1)).alias("mappings"),
                                 F.count_if(F.col("status") == 0).alias("in_use"),
@@ -188,7 +189,7 @@ def category_usage(mapping: DataFrame, category: DataFrame, asset: DataFrame) ->
 def category_board(mapping: DataFrame, category: DataFrame, asset: DataFrame, alarm: DataFrame) -> DataFrame:
     """Alarm and usage figures per parent category in one grouping."""
     m = _mapping_unclosed(mapping, category, alarm)
-    a = asset.dropDuplicates(["id"]).select(F.col("id").alias("asset_id"), "status")
+    a = asset.select(F.col("id").alias("asset_id"), "status")
     j = m.join(a, "asset_id", "left")
     g = j.groupBy("parent").agg(F.count(F.lit(1)).alias("mappings"), F.count_if("unclosed").alias("unclosed"),
                                 F.count_if(F.col("status") == 0).alias("in_use"),
@@ -233,7 +234,7 @@ def asset_lifecycle(asset: DataFrame, as_of=DEFAULT_AS_OF, months: int = 6) -> D
     def due(c):
         d = F.col(c)
         return d.isNotNull() & (F.add_months(d, -months) <= t) & (t <= d)
-    a = asset.dropDuplicates(["id"])
+    a = asset
     g = a.agg(F.count_if(due("maintenance_time")).alias("due_maintenance"),
               F.count_if(due("waste_time")).alias("due_retirement"),
               F.count(F.lit(1)).alias("all_assets"))
@@ -281,6 +282,6 @@ def today_overview(asset: DataFrame, alarm: DataFrame, as_of=DEFAULT_AS_OF) -> D
     today = alarm.where(on_day("time_occur", as_utc(as_of)))
     n = today.agg(F.count(F.lit(1)).alias("alarms_today"))
     hit = today.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
-    a = asset.select(F.col("id").alias("asset_id")).distinct()
+    a = asset.select(F.col("id").alias("asset_id"))
     quiet = a.join(hit, "asset_id", "left_anti").agg(F.count(F.lit(1)).alias("quiet_assets"))
     return n.crossJoin(quiet)

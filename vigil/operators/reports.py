@@ -25,7 +25,7 @@ def asset_alarm_report(mapping: DataFrame, category: DataFrame, asset: DataFrame
         a = a.where(on_day("time_occur", as_date(day)))
     per = a.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
     m = category_parents(mapping, category)
-    vendors = (asset.dropDuplicates(["id"]).select(F.col("id").alias("asset_id"), "manufacturer_id")
+    vendors = (asset.select(F.col("id").alias("asset_id"), "manufacturer_id")
                .join(F.broadcast(manufacturer.select(F.col("id").alias("manufacturer_id"),
                                                      F.col("name").alias("vendor"))),
                      "manufacturer_id", "left"))
