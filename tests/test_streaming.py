@@ -72,3 +72,49 @@ def test_log_search_job(spark, small, scratch_dir):
     from vigil.operators import routing
     expect = records.search_documents(routing.filter_log_severity(logs, "warning"))
     assert rows(docs, "index", "id", "json") == rows(expect, "index", "id", "json")
+
+
+def test_grade_stream_equals_batch(spark, small, scratch_dir):
+    from vigil.operators import routing
+    from vigil.sources.tables import Tables
+    from vigil.streaming.landing import feed_stream
+    from vigil.streaming.queries import grade_stream
+    root = os.path.join(scratch_dir, "tables")
+    os.makedirs(root)
+    split_feed(small, root, "metric_feed", 3)
+    t = Tables(spark, small)
+
+    def current_rules():
+        return rules.resolve_rules(t.strategy_trigger, t.alarm_strategy, t.asset)
+
+    out = os.path.join(scratch_dir, "out")
+    q = grade_stream(feed_stream(spark, root, "metric_feed", 1), current_rules, out,
+                     os.path.join(scratch_dir, "ck"))
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "alerts"))
+    samples = routing.convert_units(feeds.ingest_coded_metrics(t.metric_feed))
+    expect = rules.grade_with_live_rules(samples, current_rules())
+    cols = ("host", "metric", "ts", "level", "threshold")
+    # redelivered payloads keep the offset of their first landing
+    assert rows(got, *cols) == rows(expect, *cols)
+
+
+def test_top_hosts_stream_ranks_closed_windows(spark, small, scratch_dir):
+    from vigil.operators import counters
+    from vigil.plans import common
+    from vigil.streaming.queries import top_hosts_stream
+    s = common.samples(spark, small)
+    src = os.path.join(scratch_dir, "samples")
+    s.write.parquet(src)
+    # a made-up sentinel sample two days after the data closes every real window
+    last = s.agg(F.max("ts")).collect()[0][0]
+    sentinel = s.limit(1).withColumn("ts", F.lit(last) + F.expr("INTERVAL 2 DAYS")).withColumn(
+        "host", F.lit("sentinel"))
+    sentinel.write.mode("append").parquet(src)
+    stream = spark.readStream.schema(s.schema).parquet(src)
+    out = os.path.join(scratch_dir, "top")
+    top_hosts_stream(stream, out, os.path.join(scratch_dir, "ck"), "1 hour", 3, "10 minutes").awaitTermination()
+    got = spark.read.parquet(out)
+    expect = counters.top_n_per_window(s, "1 hour", 3)
+    cols = ("window_start", "rank", "host", "samples")
+    assert rows(got, *cols) == rows(expect, *cols)
