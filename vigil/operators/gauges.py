@@ -168,8 +168,8 @@ def volume_usage(samples: DataFrame, bucket="1 day") -> DataFrame:
                       & F.col("metric").isin(C.WIN_BLOCK_SIZE, C.WIN_BLOCKS, C.WIN_BLOCKS_USED))
     s = s.select("host", "instance", "metric", "value", "ts", "seq").withColumn("_b", time_bucket("ts", bucket))
     key = ["host", "instance"]
-    s = last_at_or_before(s, key, F.when(F.col("metric") == C.WIN_BLOCK_SIZE, F.col("value")), "_b", "_bs")
-    s = last_at_or_before(s, key, F.when(F.col("metric") == C.WIN_BLOCKS, F.col("value")), "_b", "_nb")
+    s = last_at_or_before(s, key, {"_bs": F.when(F.col("metric") == C.WIN_BLOCK_SIZE, F.col("value")),
+                                   "_nb": F.when(F.col("metric") == C.WIN_BLOCKS, F.col("value"))}, "_b")
     s = s.where(
         (F.col("metric") == C.WIN_BLOCKS_USED) & F.col("_bs").isNotNull() & F.col("_nb").isNotNull())
     cap = F.col("_bs") * F.col("_nb")

@@ -61,24 +61,29 @@ def next_position(df: DataFrame, keys: list[str], cond, bucket: str, out: str, p
             .withColumn(out, F.coalesce("_in", "_after")).drop("_hit", "_in", "_after"))
 
 
-def last_at_or_before(df: DataFrame, keys: list[str], value, bucket: str, out: str,
+def last_at_or_before(df: DataFrame, keys: list[str], values: dict, bucket: str,
                       order: tuple = ("ts", "seq")) -> DataFrame:
-    """Add ``out``: the latest non-NULL ``value`` at or before each row by ``order``.
+    """Add, for each ``name: column`` of ``values``, the latest non-NULL value of
+    the column at or before each row by ``order``.
 
     Inside a (key, bucket) partition a running ``last``; rows whose bucket has
     none yet take the last value of the key's earlier buckets (a small
-    per-key table of per-bucket last values).
+    per-key table of per-bucket last values).  All values share one pass.
     """
-    d = df.withColumn("_v", value)
+    names = list(values)
+    d = df.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     upto = (Window.partitionBy(*keys, bucket).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
-    d = d.withColumn("_in", F.last("_v", ignorenulls=True).over(upto))
+    d = d.select("*", *[F.last(f"_v_{n}", ignorenulls=True).over(upto).alias(f"_in_{n}") for n in names])
+    stamp = F.struct(*order)
     lasts = d.groupBy(*keys, bucket).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_blast"))
+        *[F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), stamp)).alias(f"_bl_{n}") for n in names])
     earlier = (Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
-    lasts = lasts.select(*keys, bucket, F.last("_blast", ignorenulls=True).over(earlier).alias("_prior"))
-    return (d.join(lasts, [*keys, bucket], "inner")
-            .withColumn(out, F.coalesce("_in", "_prior")).drop("_v", "_in", "_prior"))
+    lasts = lasts.select(*keys, bucket, *[F.last(f"_bl_{n}", ignorenulls=True).over(earlier).alias(f"_pr_{n}")
+                                          for n in names])
+    out = d.join(lasts, [*keys, bucket], "inner")
+    out = out.select("*", *[F.coalesce(f"_in_{n}", f"_pr_{n}").alias(n) for n in names])
+    return out.drop(*[f"{p}{n}" for n in names for p in ("_v_", "_in_", "_pr_")])
 
 
 def count_ahead(df: DataFrame, keys: list[str], span_us: int, out: str, bucket_us: int | None = None) -> DataFrame:
