@@ -93,3 +93,14 @@ def test_daily_report_same_for_each_day_or_once(spark, small, scratch_dir):
     assert rows(each, *cols) == rows(once, *cols)
     rerun = jobs.daily_alarm_report_job(spark, small, a, first_day="2026-03-12", day="2026-03-14")
     assert rows(rerun, *cols) == rows(once, *cols)
+
+
+def test_append_changed_writes_only_changes(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "labels")
+    schema = "host string, instance string, label string, ts timestamp"
+    t1, t2 = dt.datetime(2026, 3, 14, 1), dt.datetime(2026, 3, 14, 2)
+    first = spark.createDataFrame([("h", "C", "sys", t1), ("h", "D", "data", t1)], schema)
+    stores.append_changed(spark, target, first, ["host", "instance"], ["label"])
+    second = spark.createDataFrame([("h", "C", "sys", t2), ("h", "D", "backup", t2)], schema)
+    stores.append_changed(spark, target, second, ["host", "instance"], ["label"])
+    assert rows(spark.read.parquet(target), "instance", "label") == [("C", "sys"), ("D", "backup"), ("D", "data")]

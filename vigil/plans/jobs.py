@@ -72,7 +72,8 @@ def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, siz
 
     1. Land metric_feed as a stream (checkpointed; resumes after a stop).
     2. Quarantine rejected payloads with a reason.
-    3. Derive gauges and store them as points partitioned by day.
+    3. Derive gauges and store them as points partitioned by day; store
+       Windows volume labels when they change.
     4. Grade every gauge against the current rules and store every alert.
     5. Append alarm records of bursts and escalations, once per key.
 
@@ -86,6 +87,8 @@ def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, siz
     samples = stores.materialize(spark, f"{d}/samples", feeds.ingest_coded_metrics(raw))
     g = stores.materialize(spark, f"{d}/gauges", gauge_rows(samples, size))
     stores.write_points(spark, f"{d}/points", records.series_points(g))
+    stores.append_changed(spark, f"{d}/disk_labels", records.disk_labels(samples), ["host", "instance"],
+                          ["label"])
     th = common.thresholds(spark, root)
     alerts = rules.grade_alerts(g, th)
     stores.append_new(spark, f"{d}/alerts", alerts, ["host", "metric", "instance", "ts", "seq", "level"])

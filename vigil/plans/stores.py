@@ -132,6 +132,25 @@ def materialize(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_changed(spark: SparkSession, target: str, rows: DataFrame, keys: list[str],
+                   values: list[str], order: str = "ts") -> None:
+    """Append rows whose ``values`` differ from the latest stored row of their key.
+
+    The store keeps every change; its current state is the latest row per
+    key by ``order``.  Unchanged rows write nothing.
+    """
+    if exists(spark, target) and _has_parquet(spark, target):
+        cur = spark.read.parquet(target)
+        latest = cur.groupBy(*keys).agg(*[F.max_by(v, order).alias(f"_cur_{v}") for v in values])
+        j = rows.join(latest, [rows[k].eqNullSafe(latest[k]) for k in keys], "left")
+        same = F.lit(True)
+        for v in values:
+            same = same & F.col(v).eqNullSafe(F.col(f"_cur_{v}"))
+        has_cur = F.coalesce(*[F.col(f"_cur_{v}").isNotNull() for v in values])
+        rows = j.where(~(same & has_cur)).select(*[rows[c] for c in rows.columns])
+    rows.write.mode("append").parquet(target)
+
+
 def write_points(spark: SparkSession, target: str, points: DataFrame) -> None:
     """Append time-series points partitioned by UTC day, once per (series, ts, seq)."""
     from vigil.functions.columns import utc_date
