@@ -32,19 +32,30 @@ def finite_double(text) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
+def _half_up_scaled(num, den, scale: int) -> Column:
+    """round_half_up(num / den * 10**scale) for non-negative integers, exactly.
+
+    Integer arithmetic avoids a decimal quotient being rounded twice.
+    """
+    n = col(num).cast("long")
+    d = col(den).cast("long")
+    k = 10 ** scale
+    x = n * F.lit(2 * k) + d
+    y = d * F.lit(2)
+    # (x - x mod y) is a multiple of y, so the quotient is an exact integer.
+    return ((x - F.pmod(x, y)) / y).cast("long")
+
+
 def ratio3(num, den, precision: int = 10) -> Column:
     """num / den rounded half-up to 3 places as decimal(precision, 3); NULL if den is 0."""
-    n = col(num).cast("decimal(20,0)")
-    d = col(den).cast("decimal(20,0)")
-    return F.when(d != 0, F.round(n / d, 3)).cast(f"decimal({precision},3)")
+    q = _half_up_scaled(num, den, 3).cast("decimal(20,0)") / F.lit(1000).cast("decimal(4,0)")
+    return F.when(col(den) != 0, q).cast(f"decimal({precision},3)")
 
 
 def percent_text(num, den) -> Column:
     """100 * num / den rounded half-up to 2 places, written like '12.50%'."""
-    n = col(num).cast("decimal(20,0)")
-    d = col(den).cast("decimal(20,0)")
-    p = F.round(n * F.lit(100) / d, 2).cast("decimal(10,2)")
-    return F.when((d != 0) & (n > 0), F.concat(p.cast("string"), F.lit("%")))
+    q = (_half_up_scaled(num, den, 4).cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast("decimal(10,2)")
+    return F.when((col(den) != 0) & (col(num) > 0), F.concat(q.cast("string"), F.lit("%")))
 
 
 def as_utc(value) -> dt.datetime:
