@@ -151,7 +151,7 @@ def repeated_failures(logs: DataFrame, n: int = 3, within="30 s", word: str = "f
     buckets and the failure n-1 back is found by an equi-join on position.
     """
     f = logs.where(F.col("ts").isNotNull() & F.lower(F.col("message")).contains(word.lower()))
-    f = f.select("hostname", "seq", "ts", "message").withColumn("_b", time_bucket("ts", bucket))
+    f = cut_lineage(f.select("hostname", "seq", "ts", "message").withColumn("_b", time_bucket("ts", bucket)))
     f = positions(f, ["hostname"], ["ts", "seq"], "_b")
     f = attach_offset(f, ["hostname"], -(n - 1), ["ts"], "_first_").withColumnRenamed("_first_ts", "first_ts")
     return f.where(F.col("first_ts").isNotNull()
@@ -165,6 +165,6 @@ def alert_runs(alerts: DataFrame, level: int = 1, within="3 s") -> DataFrame:
     A range count inside (host, time bucket) partitions, each bucket carrying
     the reachable start of the next one.
     """
-    a = alerts.where(F.col("level") == level).select("host", "seq", "ts", "metric")
+    a = cut_lineage(alerts.where(F.col("level") == level).select("host", "seq", "ts", "metric"))
     return count_ahead(a, ["host"], duration_us(within), "run_length", duration_us("1 hour")).select(
         "host", "seq", "ts", "metric", "run_length")

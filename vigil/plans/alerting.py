@@ -6,11 +6,9 @@ Each function reads a table folder and returns one result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.operators import patterns, records, rules
 from vigil.plans import common
-from vigil.sources.tables import Tables
 
 
 def resolve_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +56,8 @@ def grade_with_live_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules.grade_with_live_rules(common.gauges_in(spark, root), common.rule_rows(spark, root))
 
 
-def grade_packed(spark: SparkSession, samples: DataFrame, packed: DataFrame) -> DataFrame:
-    """Samples graded against an older pipe-packed rule table."""
-    return rules.grade_packed_rules(samples.where(F.col("value").isNotNull()), packed)
-
-
 def condensed_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Alarm records of the alerts chosen by bursts and escalations, with the pattern."""
     a = common.alerts(spark, root)
     return records.condensed_alarms(a)
 
-
-__all__ = ["Tables"]

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions import catalog as C
 from vigil.operators import counters, gauges, joins, records, routing
 from vigil.plans import common
 from vigil.sources import feeds
@@ -186,5 +185,3 @@ def window_cogroup(spark: SparkSession, root: str, size="1 minute") -> DataFrame
     right = s.where(F.col("metric") == "101_101_101_101_101")
     return joins.window_cogroup(left, right, size)
 
-
-__all__ = ["C"]
