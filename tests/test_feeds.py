@@ -114,3 +114,11 @@ def test_log_lines(spark):
                    (1, at(1), "fw", "warn", "h2", "a $$ b", None),
                    (2, None, "ups", "info", "h3", "no year", None)]
     assert [r for _, r in rows(feeds.rejected_logs(f), "seq", "reason")] == ["too_few_fields", "too_few_fields"]
+
+
+def test_samples_from_parsed_equal_ingest(spark, odd):
+    raw = Tables(spark, odd).metric_feed
+    parsed = feeds.parse_coded(feeds.unique_offsets(raw))
+    a = feeds.ingest_coded_metrics(raw)
+    b = feeds.samples_from_parsed(parsed)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

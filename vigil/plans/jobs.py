@@ -81,10 +81,14 @@ def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, siz
     """
     d = job_dir(spark, "metric_alarm_job", out)
     raw = land_feed(spark, root, "metric_feed", f"{d}/landed/metric_feed", f"{d}/checkpoints/metric_feed")
-    stores.append_new(spark, f"{d}/quarantine", feeds.quarantine_records(raw), ["seq"])
-    # Typed samples and gauges are written once and read back: every derivation
-    # and both sinks then start from a table instead of re-parsing the feed.
-    samples = stores.materialize(spark, f"{d}/samples", feeds.ingest_coded_metrics(raw))
+    # Each landed offset is parsed once; rejects go to quarantine, and typed
+    # samples and gauges are written once and read back, so every derivation
+    # and sink starts from a table instead of re-parsing the feed.
+    parsed = stores.materialize(spark, f"{d}/parsed", feeds.parse_coded(feeds.unique_offsets(raw)))
+    stores.append_new(spark, f"{d}/quarantine",
+                      parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "payload", "reason"),
+                      ["seq"])
+    samples = stores.materialize(spark, f"{d}/samples", feeds.samples_from_parsed(parsed))
     g = stores.materialize(spark, f"{d}/gauges", gauge_rows(samples, size))
     stores.write_points(spark, f"{d}/points", records.series_points(g))
     stores.append_changed(spark, f"{d}/disk_labels", records.disk_labels(samples), ["host", "instance"],
@@ -93,7 +97,8 @@ def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, siz
     alerts = rules.grade_alerts(g, th)
     stores.append_new(spark, f"{d}/alerts", alerts, ["host", "metric", "instance", "ts", "seq", "level"])
     stored = spark.read.parquet(f"{d}/alerts")
-    condensed = records.condensed_alarms(stored, burst_n, burst_within, escalation_within)
+    condensed = stores.materialize(spark, f"{d}/condensed",
+                                   records.condensed_alarms(stored, burst_n, burst_within, escalation_within))
     key = ["pattern", "host", "metric", "instance", "ts", "level_id"]
     stores.append_new(spark, f"{d}/alarm_records", condensed, key)
     return condensed
@@ -113,7 +118,7 @@ def zabbix_item_job(spark: SparkSession, root: str, out: str | None = None, size
     stores.upsert_snapshot(spark, f"{d}/text_metrics", text, ["row_key"], _run_day(items))
     stores.append_new(spark, f"{d}/load_ratio", gauges.load_ratio(items, size), ["ip", "window_start"])
     first = gauges.first_per_window(items, size)
-    pts = records.oid_points(first)
+    pts = stores.materialize(spark, f"{d}/run_points", records.oid_points(first))
     stores.write_points(spark, f"{d}/points", pts)
     return pts.select("series", "ts", "value", "tags")
 
@@ -133,7 +138,7 @@ def log_search_job(spark: SparkSession, root: str, out: str | None = None, min_l
     raw = land_feed(spark, root, "log_feed", f"{d}/landed/log_feed", f"{d}/checkpoints/log_feed")
     stores.append_new(spark, f"{d}/rejected", feeds.rejected_logs(raw), ["seq"])
     logs = routing.filter_log_severity(feeds.ingest_logs(raw), min_level)
-    docs = records.search_documents(logs, index)
+    docs = stores.materialize(spark, f"{d}/run_documents", records.search_documents(logs, index))
     stores.append_new(spark, f"{d}/documents", docs, ["index", "id"], ["index"])
     return docs
 
@@ -164,7 +169,7 @@ def network_device_job(spark: SparkSession, root: str, out: str | None = None, s
     """Network device points and the port registry."""
     d = job_dir(spark, "network_device_job", out)
     samples = stores.materialize(spark, f"{d}/samples", common.samples(spark, root))
-    pts = records.series_points(network_points_input(samples, size))
+    pts = stores.materialize(spark, f"{d}/run_points", records.series_points(network_points_input(samples, size)))
     stores.write_points(spark, f"{d}/points", pts)
     stores.append_new(spark, f"{d}/port_registry", records.port_registry(samples), ["host", "port"])
     return pts.select("series", "ts", "value", "tags")

@@ -123,6 +123,19 @@ def ingest_coded_metrics(raw: DataFrame, sep: str = "_") -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
 
 
+def samples_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Samples from rows already parsed per offset (:func:`parse_coded`).
+
+    Same result as :func:`ingest_coded_metrics`: one sample per distinct
+    payload text, stamped with its smallest offset; the parsed fields depend
+    only on the payload, so the text is not parsed again.
+    """
+    fields = [c for c in SAMPLE_COLUMNS if c != "seq"]
+    g = (parsed.where(F.col("reason").isNull()).groupBy("payload")
+         .agg(F.min("seq").alias("seq"), F.min_by(F.struct(*fields), F.col("seq")).alias("_f")))
+    return g.select(*[F.col(f"_f.{c}").alias(c) if c != "seq" else F.col("seq") for c in SAMPLE_COLUMNS])
+
+
 def quarantine_records(raw: DataFrame, sep: str = "_") -> DataFrame:
     """Messages that cannot become samples, one per offset, with a reason."""
     parsed = parse_coded(unique_offsets(raw.select("seq", "received_at", "payload")), sep)
