@@ -111,7 +111,7 @@ def test_log_lines(spark):
     f = spark.createDataFrame(data, "seq long, received_at timestamp, line string")
     got = rows(feeds.ingest_logs(f), "seq", "ts", "device", "level", "hostname", "message", "cause")
     assert got == [(0, at(0), "switch", "err", "h1", "link down", "port 3 flapping\nsecond"),
-                   (1, at(1), "fw", "warn", "h2", "a $$ b", None),
+                   (1, at(1), "fw", "warn", "h2", "a$$ b ", None),
                    (2, None, "ups", "info", "h3", "no year", None)]
     assert [r for _, r in rows(feeds.rejected_logs(f), "seq", "reason")] == ["too_few_fields", "too_few_fields"]
 

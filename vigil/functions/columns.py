@@ -129,5 +129,7 @@ def latest(value, ts="ts", seq="seq", when=None) -> Column:
 
 
 def shortest_text(x) -> Column:
-    """A double in Spark's shortest decimal text, such as '80.0' or '92.5'."""
-    return col(x).cast("string")
+    """A double in its shortest decimal text, such as '80.0' or '0.0005', never with an exponent."""
+    text = col(x).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

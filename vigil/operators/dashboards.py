@@ -86,8 +86,8 @@ def category_parents(mapping: DataFrame, category: DataFrame) -> DataFrame:
     leaf = category.select(F.col("id").alias("_lid"), F.col("parent_id").alias("_pid"),
                            F.col("name").alias("leaf"), F.col("code").alias("leaf_code"))
     par = category.select(F.col("id").alias("_ppid"), F.col("name").alias("_pname"))
-    j = (mapping.join(F.broadcast(leaf), mapping["asset_category_id"] == leaf["_lid"], "left")
-         .join(F.broadcast(par), F.col("_pid") == F.col("_ppid"), "left"))
+    j = (mapping.join(leaf, mapping["asset_category_id"] == leaf["_lid"], "left")
+         .join(par, F.col("_pid") == F.col("_ppid"), "left"))
     return j.select("asset_id", F.col("asset_category_id").alias("leaf_id"), "leaf",
                     F.coalesce(F.col("_pname"), F.lit("Other")).alias("parent"),
                     F.col("_lid").isNotNull().alias("leaf_known"))
@@ -98,8 +98,8 @@ def unclosed_by_location_category(asset: DataFrame, alarm: DataFrame, mapping: D
     """Distinct unclosed assets per (room, category name); names as stored."""
     f = asset_flags(asset, alarm).where(F.col("unclosed")).select(
         F.col("id").alias("asset_id"), _clean("room").alias("room"), _clean("zone").alias("zone"))
-    cats = mapping.join(F.broadcast(category.select(F.col("id").alias("asset_category_id"),
-                                                    F.col("name").alias("category"))),
+    cats = mapping.join(category.select(F.col("id").alias("asset_category_id"),
+                                                    F.col("name").alias("category")),
                         "asset_category_id", "inner")
     j = f.join(cats, "asset_id", "inner").where(F.col("room").isNotNull() & F.col("category").isNotNull())
     keys = ["room", "zone", "category"] if with_zone else ["room", "category"]
@@ -205,7 +205,7 @@ def vendor_alarm_share(asset: DataFrame, manufacturer: DataFrame, alarm: DataFra
     period = (alarm.where(on_day("time_occur", as_utc(as_of), days) & F.col("asset_id").isNotNull())
               .agg(F.count_distinct("asset_id").alias("_period")))
     v = manufacturer.select(F.col("id").alias("manufacturer_id"), _clean("name").alias("vendor"))
-    f = asset_flags(asset, alarm).join(F.broadcast(v), "manufacturer_id", "inner").where(
+    f = asset_flags(asset, alarm).join(v, "manufacturer_id", "inner").where(
         F.col("vendor").isNotNull())
     g = f.groupBy("vendor").agg(F.count_if(~F.col("healthy")).alias("alarmed"),
                                 F.count(F.lit(1)).alias("assets")).where(F.col("alarmed") > 0)
@@ -233,7 +233,7 @@ def asset_lifecycle(asset: DataFrame, as_of=DEFAULT_AS_OF, months: int = 6) -> D
 
     def due(c):
         d = F.col(c)
-        return d.isNotNull() & (F.add_months(d, -months) <= t) & (t <= d)
+        return d.isNotNull() & (d - F.make_ym_interval(F.lit(0), F.lit(months)) <= t) & (t <= d)
     a = asset
     g = a.agg(F.count_if(due("maintenance_time")).alias("due_maintenance"),
               F.count_if(due("waste_time")).alias("due_retirement"),
@@ -273,7 +273,7 @@ def alarmed_root_categories(mapping: DataFrame, category: DataFrame, alarm: Data
     roots = category.where(F.col("parent_id") == 0).select(
         F.col("id").alias("asset_category_id"), F.col("name").alias("root"))
     alarmed = alarm.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
-    j = mapping.join(F.broadcast(roots), "asset_category_id", "inner").join(alarmed, "asset_id", "left_semi")
+    j = mapping.join(roots, "asset_category_id", "inner").join(alarmed, "asset_id", "left_semi")
     return j.groupBy("root").agg(F.count_distinct("asset_id").alias("n"))
 
 

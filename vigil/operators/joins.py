@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, enrichment, window join and co-group."""
+"""Join helpers: enrichment, window join and co-group."""
 
 from __future__ import annotations
 
@@ -8,26 +8,13 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import latest, window_start
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    Dimension tables (rules, assets) grow with the fleet, not with the
-    telemetry; the check keeps a broadcast from outgrowing executor memory.
-    Beyond the bound the plain DataFrame is returned and Spark joins by hash,
-    with adaptive execution splitting skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_enrich(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
-                     columns: list[str], max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                     columns: list[str]) -> DataFrame:
     """Add looked-up columns by key; NULL when the key is NULL or unknown.
 
     Row count equals that of ``rows``: the lookup is made unique by key first.
     """
     lk = lookup.select(F.col(lookup_key).alias("_lk"), *columns).dropDuplicates(["_lk"])
-    lk = sized_broadcast(lk, max_broadcast_rows)
     return rows.join(lk, rows[key] == lk["_lk"], "left").drop("_lk")
 
 

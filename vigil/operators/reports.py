@@ -26,8 +26,8 @@ def asset_alarm_report(mapping: DataFrame, category: DataFrame, asset: DataFrame
     per = a.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
     m = category_parents(mapping, category)
     vendors = (asset.select(F.col("id").alias("asset_id"), "manufacturer_id")
-               .join(F.broadcast(manufacturer.select(F.col("id").alias("manufacturer_id"),
-                                                     F.col("name").alias("vendor"))),
+               .join(manufacturer.select(F.col("id").alias("manufacturer_id"),
+                                                     F.col("name").alias("vendor")),
                      "manufacturer_id", "left"))
     j = m.join(vendors, "asset_id", "left").join(per, "asset_id", "left")
     return j.groupBy(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import sized_broadcast
 
 
 def resolve_rules(trigger: DataFrame, strategy: DataFrame, asset: DataFrame) -> DataFrame:
@@ -70,14 +69,13 @@ ALERT_COLUMNS = ["host", "metric", "instance", "name_local", "ts", "seq", "raw_v
                  "asset_id", "indicator_id", "asset_code", "asset_name", "level", "threshold"]
 
 
-def grade_alerts(samples: DataFrame, thresholds: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def grade_alerts(samples: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Grade numeric samples against thresholds matched on (host, metric).
 
     Samples without a rule or outside every band give no row.
     """
-    th = sized_broadcast(thresholds, max_broadcast_rows)
     s = samples.where(F.col("value").isNotNull())
-    j = s.join(th, ["host", "metric"], "inner")
+    j = s.join(thresholds, ["host", "metric"], "inner")
     lvl = band_level(F.col("value"), F.col("t1"), F.col("t2"), F.col("t3"), F.col("t4"))
     j = j.withColumn("level", lvl).where(F.col("level").isNotNull())
     thr = F.element_at(F.array("t1", "t2", "t3", "t4"), F.col("level"))
@@ -112,8 +110,7 @@ def grade_packed_rules(samples: DataFrame, packed: DataFrame) -> DataFrame:
     return grade_alerts(samples, unpack_rules(packed))
 
 
-def grade_with_live_rules(samples: DataFrame, rules: DataFrame,
-                          max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def grade_with_live_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Grade each sample against the rules in force at its time.
 
     A strategy applies to samples at or after its ``up_time``.  Thresholds
@@ -130,7 +127,6 @@ def grade_with_live_rules(samples: DataFrame, rules: DataFrame,
     th = _pivot_versions(valid)
     nxt = F.lead("valid_from").over(Window.partitionBy("host", "metric").orderBy("valid_from"))
     th = th.withColumn("valid_to", nxt)
-    th = sized_broadcast(th, max_broadcast_rows)
     s = samples.where(F.col("value").isNotNull())
     j = s.join(th, ["host", "metric"], "inner").where(
         (F.col("ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))

@@ -75,7 +75,7 @@ def finished_by_category(work_order: DataFrame, category: DataFrame, as_of=DEFAU
         F.count_if(F.col("handle_finish_time") >= F.lit(d)).alias("finished"),
         F.count(F.lit(1)).alias("total")).where(F.col("finished") > 0)
     names = category.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("name").alias("name"))
-    return g.join(F.broadcast(names), "code", "left").select("code", "name", "finished", "total")
+    return g.join(names, "code", "left").select("code", "name", "finished", "total")
 
 
 def work_order_type_share(work_order: DataFrame, types=range(1, 8)) -> DataFrame:

@@ -194,12 +194,12 @@ def location_health_job(spark: SparkSession, root: str, out: str | None = None,
     t = Tables(spark, root)
     lh = D.location_health(t.asset, t.alarm).cache()
     parts = {
-        "room_health": (lh.where(F.col("zone").isNull()), ["room"]),
-        "zone_health": (lh.where(F.col("zone").isNotNull() & F.col("rack").isNull()), ["room", "zone"]),
-        "rack_health": (lh.where(F.col("rack").isNotNull()), ["room", "zone", "rack"]),
+        "room_health": lh.where(F.col("zone").isNull()),
+        "zone_health": lh.where(F.col("zone").isNotNull() & F.col("rack").isNull()),
+        "rack_health": lh.where(F.col("rack").isNotNull()),
     }
-    for name, (rows, keys) in parts.items():
-        stores.upsert_snapshot(spark, f"{d}/{name}", rows, keys, as_of)
+    for name, rows in parts.items():
+        stores.upsert_snapshot(spark, f"{d}/{name}", rows, [], as_of)
     lh.unpersist()
     out_rows = None
     for name in parts:
@@ -214,9 +214,9 @@ def cockpit_dashboard_job(spark: SparkSession, root: str, out: str | None = None
     t = Tables(spark, root)
     stores.upsert_snapshot(spark, f"{d}/category_board",
                            D.category_board(t.asset_category_mapping, t.asset_category, t.asset, t.alarm),
-                           ["parent"], as_of)
+                           [], as_of)
     stores.upsert_snapshot(spark, f"{d}/vendor_alarm_share",
-                           D.vendor_alarm_share(t.asset, t.manufacturer, t.alarm, as_of), ["vendor"], as_of)
+                           D.vendor_alarm_share(t.asset, t.manufacturer, t.alarm, as_of), [], as_of)
     s = stores.upsert_snapshot(spark, f"{d}/cockpit_summary", D.cockpit_summary(t.asset, t.alarm, as_of),
                                [], as_of)
     return s.drop("computed_at")
@@ -228,10 +228,10 @@ def wallboard_dashboard_job(spark: SparkSession, root: str, out: str | None = No
     t = Tables(spark, root)
     stores.upsert_snapshot(spark, f"{d}/category_level_alarms",
                            D.category_level_alarms(t.asset_category_mapping, t.asset_category, t.alarm, as_of),
-                           ["parent", "level_id"], as_of)
+                           [], as_of)
     stores.upsert_snapshot(spark, f"{d}/category_inventory",
                            D.category_inventory(t.asset_category_mapping, t.asset_category),
-                           ["parent", "leaf"], as_of)
+                           [], as_of)
     s = stores.upsert_snapshot(spark, f"{d}/wallboard_summary", boards.wallboard_summary(spark, root, as_of),
                                [], as_of)
     return s.drop("computed_at")
@@ -242,7 +242,7 @@ def work_order_board_job(spark: SparkSession, root: str, out: str | None = None,
     d = job_dir(spark, "work_order_board_job", out)
     t = Tables(spark, root)
     stores.upsert_snapshot(spark, f"{d}/finished_by_category",
-                           W.finished_by_category(t.work_order, t.asset_category, as_of), ["code"], as_of)
+                           W.finished_by_category(t.work_order, t.asset_category, as_of), [], as_of)
     stores.upsert_snapshot(spark, f"{d}/work_order_type_share", W.work_order_type_share(t.work_order), [], as_of)
     s = stores.upsert_snapshot(spark, f"{d}/work_order_kpis", W.work_order_kpis(t.work_order, as_of), [], as_of)
     return s.drop("computed_at")
@@ -258,10 +258,10 @@ def user_workspace_job(spark: SparkSession, root: str, out: str | None = None, a
     stores.upsert_snapshot(spark, f"{d}/user_work_orders", W.user_work_orders(t.work_order, t.staff), [], as_of)
     stores.upsert_snapshot(spark, f"{d}/monthly_trend", W.monthly_trend(t.work_order, as_of), [], as_of)
     stores.upsert_snapshot(spark, f"{d}/asset_class_share",
-                           W.asset_class_share(t.asset_category_mapping, t.asset_category), ["parent"], as_of)
+                           W.asset_class_share(t.asset_category_mapping, t.asset_category), [], as_of)
     stores.upsert_snapshot(spark, f"{d}/alarm_feed", W.alarm_feed(t.alarm), [], as_of)
     s = stores.upsert_snapshot(spark, f"{d}/user_activity", W.user_activity(t.work_order, t.staff, t.alarm),
-                               ["staff_id"], as_of)
+                               [], as_of)
     return s.drop("computed_at")
 
 

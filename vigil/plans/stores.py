@@ -76,7 +76,7 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
 def upsert_snapshot(spark: SparkSession, target: str, rows: DataFrame, keys: list[str], as_of,
                     computed_at=None) -> DataFrame:
     """Write ``rows`` as the day snapshot of ``as_of``, replacing rows with the
-    same (day, keys); stamps ``day`` and ``computed_at``.  Returns the day's
+    same (day, keys), or the whole day without keys; stamps ``day`` and ``computed_at``.  Returns the day's
     new current rows."""
     t = as_utc(as_of)
     day = t.date()

@@ -68,7 +68,7 @@ def parse_coded(raw: DataFrame, sep: str = "_") -> DataFrame:
     inst = F.when(F.instr(F.col("_code"), ".") > 0,
                   F.trim(F.expr("substring(_code, instr(_code, '.') + 1)")))
     # from_json may keep fields parsed before a syntax error, so validity is tested apart.
-    is_object = F.json_object_keys(p).isNotNull()
+    is_object = is_whole_object(p)
     reason = (
         F.when(p.isNull() | (F.trim(p) == ""), "empty")
         .when(~is_object, "invalid_json")
@@ -92,6 +92,16 @@ def parse_coded(raw: DataFrame, sep: str = "_") -> DataFrame:
     )
 
 
+def is_whole_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing after it.
+
+    Spark's readers stop at the end of the first value, so the text is read
+    as a member with another behind it.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit(',"end":0}')))
+    return text.rlike(r"^\s*\{") & F.coalesce(keys == F.array(F.lit("text"), F.lit("end")), F.lit(False))
+
+
 def parse_once(df: DataFrame, column: str, schema: str, alias: str) -> DataFrame:
     """Add the parsed JSON struct of ``column`` as ``alias``, parsed once per row.
 
@@ -119,8 +129,17 @@ def ingest_coded_metrics(raw: DataFrame, sep: str = "_") -> DataFrame:
     raw_value, value.  ``value`` is the trimmed text as a finite double, NULL
     for text readings.  Rejected messages go to :func:`quarantine_records`.
     """
-    parsed = parse_coded(unique_payloads(raw.select("payload", "seq")), sep)
-    return parsed.where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
+    return unique_samples(parse_coded(raw.select("payload", "seq"), sep).where(F.col("reason").isNull()), SAMPLE_COLUMNS)
+
+
+def unique_samples(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per distinct payload text, with its smallest offset.
+
+    All columns but the offset follow from the text, so they are grouping keys:
+    filters on them then act before the shuffle, and the text stays behind.
+    """
+    fields = [c for c in columns if c != "seq"]
+    return parsed.groupBy(F.xxhash64("payload").alias("_payload"), *fields).agg(F.min("seq").alias("seq")).select(*columns)
 
 
 def samples_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -138,8 +157,8 @@ def samples_from_parsed(parsed: DataFrame) -> DataFrame:
 
 def quarantine_records(raw: DataFrame, sep: str = "_") -> DataFrame:
     """Messages that cannot become samples, one per offset, with a reason."""
-    parsed = parse_coded(unique_offsets(raw.select("seq", "received_at", "payload")), sep)
-    return parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "payload", "reason")
+    parsed = parse_coded(raw.select("seq", "received_at", "payload"), sep)
+    return unique_offsets(parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "payload", "reason"))
 
 
 def ingest_quality(raw: DataFrame) -> DataFrame:
@@ -184,13 +203,13 @@ def ingest_oid_metrics(raw: DataFrame) -> DataFrame:
     Rejects invalid JSON, a missing or blank ip and a missing clock.  One row
     per distinct payload text with its smallest offset.
     """
-    u = unique_payloads(raw.select("payload", "seq"))
-    df = parse_once(u, "payload", OID_SCHEMA, "j")
+    df = parse_once(raw.select("payload", "seq"), "payload", OID_SCHEMA, "j")
     clock = F.col("j.clock").try_cast("bigint")
-    ok = (F.json_object_keys("payload").isNotNull()
+    ok = (is_whole_object(F.col("payload"))
           & F.trim(F.col("j.ip")).isNotNull() & (F.trim(F.col("j.ip")) != "")
           & clock.isNotNull() & (F.abs(clock) <= F.lit(_MAX_MS // 1000)))
-    return df.where(ok).select(
+    return unique_samples(df.where(ok).select(
+        "payload",
         F.trim(F.col("j.ip")).alias("ip"),
         F.trim(F.col("j.host")).alias("host"),
         F.trim(F.col("j.oid")).alias("oid"),
@@ -201,7 +220,7 @@ def ingest_oid_metrics(raw: DataFrame) -> DataFrame:
         F.col("seq"),
         F.col("j.value").alias("raw_value"),
         finite_double(F.col("j.value")).alias("value"),
-    )
+    ), ["ip", "host", "oid", "name", "name_en", "item_id", "ts", "seq", "raw_value", "value"])
 
 
 _ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
@@ -213,7 +232,7 @@ def parse_log_lines(raw: DataFrame, field_sep: str = "$$", cause_sep: str = "$CA
     fields = F.split(pieces[0], re.escape(field_sep))
     df = raw.select("*", pieces.alias("_pieces"), fields.alias("_f"))
     raw_time = F.trim(F.col("_f")[0])
-    message = F.trim(F.array_join(F.slice(F.col("_f"), 5, 1 << 30), field_sep))
+    message = F.array_join(F.concat(F.array(F.trim(F.col("_f")[4])), F.slice(F.col("_f"), 6, 1 << 30)), field_sep)
     causes = F.slice(F.col("_pieces"), 2, 1 << 30)
     return df.select(
         *raw.columns,
@@ -240,14 +259,15 @@ def ingest_logs(raw: DataFrame, field_sep: str = "$$", cause_sep: str = "$CAUSE$
     ``cause_sep``.  The time must carry a zone ('Z' or an offset) and is
     stored as UTC; an unreadable time leaves ``ts`` NULL but keeps the row.
     """
-    p = parse_log_lines(unique_offsets(raw.select("seq", "line")), field_sep, cause_sep)
-    return p.where(F.col("reason").isNull()).select(*LOG_COLUMNS)
+    p = parse_log_lines(raw.select("seq", "line"), field_sep, cause_sep)
+    # Rows sharing an offset are copies; as distinct rows, filters act before the shuffle.
+    return p.where(F.col("reason").isNull()).select(*LOG_COLUMNS).distinct()
 
 
 def rejected_logs(raw: DataFrame, field_sep: str = "$$", cause_sep: str = "$CAUSE$") -> DataFrame:
     """Log lines that do not parse, one per offset, with a reason."""
-    p = parse_log_lines(unique_offsets(raw.select("seq", "received_at", "line")), field_sep, cause_sep)
-    return p.where(F.col("reason").isNotNull()).select("seq", "received_at", "line", "reason")
+    p = parse_log_lines(raw.select("seq", "received_at", "line"), field_sep, cause_sep)
+    return unique_offsets(p.where(F.col("reason").isNotNull()).select("seq", "received_at", "line", "reason"))
 
 
 # Exporter metrics: {"name", "timestamp", "value", "labels": {...}}.
@@ -272,7 +292,7 @@ def ingest_labelled_metrics(raw: DataFrame) -> DataFrame:
         F.when(t.rlike(_ISO_ZONED), F.try_to_timestamp(t)))
     inst = F.try_element_at(F.col("j.labels"), F.lit("instance"))
     host = F.regexp_replace(F.trim(inst), r":[0-9]+$", "")
-    ok = F.json_object_keys("payload").isNotNull() & name.isNotNull() & (name != "") & ts.isNotNull()
+    ok = is_whole_object(F.col("payload")) & name.isNotNull() & (name != "") & ts.isNotNull()
     return df.where(ok).select(
         parts[0].alias("family"),
         host.alias("host"),

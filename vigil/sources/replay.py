@@ -15,12 +15,13 @@ def replay_batch(raw: DataFrame, from_ts=None) -> DataFrame:
 
 
 def replay_stream(spark: SparkSession, source: str, schema, from_ts=None, fmt: str = "parquet",
-                  options: dict | None = None, dedup_within="1 day") -> DataFrame:
+                  options: dict | None = None) -> DataFrame:
     """Read a feed as a stream from ``from_ts`` (or the latest position when None).
 
     For a message bus (``fmt='kafka'``) the start is ``startingTimestamp``
     or ``startingOffsets=latest``; for files, a filter on ``received_at``.
-    Copies of one offset are dropped with watermarked streaming dedup.
+    Copies of one offset are dropped however late they come, so the state
+    keeps all offsets seen; use the RocksDB state store for long feeds.
     """
     reader = spark.readStream.format(fmt)
     opts = dict(options or {})
@@ -36,8 +37,7 @@ def replay_stream(spark: SparkSession, source: str, schema, from_ts=None, fmt: s
     s = reader.load(source)
     if fmt != "kafka" and from_ts is not None:
         s = s.where(F.col("received_at") >= F.lit(as_utc(from_ts)))
-    return (s.withWatermark("received_at", dedup_within)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return s.dropDuplicates(["seq"])
 
 
 def snapshot_table(spark: SparkSession, source: str, table: str | None = None, slices: int = 8,
