@@ -29,7 +29,7 @@ DROPOUT = 0.1
 #: Documents fall into so many groups by doc_id; each cuts words in its own way.
 VARIANTS = 2
 #: Characters handled at once, and the longest unit merged together with others.
-SLICE_CHARS = 4 << 20
+SLICE_CHARS = 2 << 20
 LONG_UNIT = 64
 
 _PLACES = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
