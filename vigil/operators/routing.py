@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vigil.functions import catalog as C
 
@@ -108,7 +109,11 @@ def filter_by_tag(events: DataFrame, key: str, denied=None, tags: str = "tags")
     ``denied`` is a list of values, or a one-column DataFrame of values that
     is joined (left anti) so that it may be large.
     """
-    v = F.try_element_at(F.col(tags), F.lit(key))
+    if isinstance(events.schema[tags].dataType, ArrayType):  # (key, value) pairs; the first of a key counts
+        values = F.transform(F.filter(F.col(tags), lambda t: t["key"] == key), lambda t: t["value"])
+        v = F.try_element_at(values, F.lit(1))
+    else:
+        v = F.try_element_at(F.col(tags), F.lit(key))
     has = events.where(v.isNotNull())
     if denied is None:
         return has

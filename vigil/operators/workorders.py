@@ -16,6 +16,9 @@ from vigil.functions.columns import UTC, as_date, as_utc, on_day, percent_text,
 
 DEFAULT_AS_OF = "2026-03-14 12:00:00"
 
+#: Steps of a question, as the service desk writes them.
+ASKED, ANSWERED = "新建问题", "回答问题"
+
 
 def work_orders_today(work_order: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Orders whose handling started today, and those of type 2 (change)."""
@@ -85,18 +88,30 @@ def work_order_type_share(work_order: DataFrame, types=range(1, 8)) -> DataFrame
     return g.select(*[percent_text(f"_t{k}", "_all").alias(f"type{k}") for k in types])
 
 
-def user_activity(work_order: DataFrame, staff: DataFrame, alarm: DataFrame) -> DataFrame:
+def desk_counts(desk_entry: DataFrame) -> DataFrame:
+    """Questions asked and answers given, one row."""
+    steps = unique_entries(desk_entry, "question").select(F.explode("details.operation_desc").alias("step"))
+    return steps.agg(F.count_if(F.trim("step") == ANSWERED).alias("answers"), F.count_if(F.trim("step") == ASKED).alias("questions"))
+
+
+def unique_entries(desk_entry: DataFrame, kind: str) -> DataFrame:
+    """Service-desk entries of one kind, one row per id."""
+    return desk_entry.where(F.col("kind") == kind).dropDuplicates(["id"])
+
+
+def user_activity(work_order: DataFrame, staff: DataFrame, alarm: DataFrame, desk_entry: DataFrame) -> DataFrame:
     """Per staff member: orders created (by staff id) and assigned (by job
-    number), with the global alarm and pending (status 0) alarm counts."""
+    number), with the counts of all answers, questions, alarms and pending
+    (status 0) alarms."""
     created = work_order.groupBy(F.col("create_person_id").alias("id")).agg(F.count(F.lit(1)).alias("created"))
     assigned = work_order.groupBy(F.col("designate_id").alias("job_number")).agg(
         F.count(F.lit(1)).alias("assigned"))
     totals = alarm.agg(F.count(F.lit(1)).alias("alarms"), F.count_if(F.col("status") == 0).alias("pending_alarms"))
     s = staff.select("id", "job_number", "name")
-    j = s.join(created, "id", "left").join(assigned, "job_number", "left").crossJoin(totals)
+    j = s.join(created, "id", "left").join(assigned, "job_number", "left").crossJoin(totals).crossJoin(desk_counts(desk_entry))
     return j.select(F.col("id").alias("staff_id"), "job_number", "name",
                     F.coalesce("created", F.lit(0)).alias("created"),
-                    F.coalesce("assigned", F.lit(0)).alias("assigned"), "alarms", "pending_alarms")
+                    F.coalesce("assigned", F.lit(0)).alias("assigned"), "answers", "questions", "alarms", "pending_alarms")
 
 
 def user_work_orders(work_order: DataFrame, staff: DataFrame) -> DataFrame:

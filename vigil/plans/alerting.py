@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import patterns, records, rules
 from vigil.plans import common
+from vigil.sources.tables import Tables
 
 
 def resolve_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +62,7 @@ def condensed_alarms(spark: SparkSession, root: str) -> DataFrame:
     a = common.alerts(spark, root)
     return records.condensed_alarms(a)
 
+
+def grade_packed_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts by the older rules with three packed thresholds."""
+    return rules.grade_packed_rules(common.gauges_in(spark, root), Tables(spark, root).packed_rule)

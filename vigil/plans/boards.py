@@ -7,7 +7,9 @@ Each function reads a table folder and returns one result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigil.functions.columns import utc_date
 from vigil.operators import dashboards as D
 from vigil.operators import joins, reports, workorders as W
 from vigil.sources.tables import Tables
@@ -162,9 +164,29 @@ def work_order_type_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Per staff member: orders created and assigned, with global alarm counts."""
+    """Per staff member: orders created and assigned, with counts of all answers, questions and alarms."""
     t = Tables(spark, root)
-    return W.user_activity(t.work_order, t.staff, t.alarm)
+    return W.user_activity(t.work_order, t.staff, t.alarm, t.desk_entry)
+
+
+def attendance_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Check-ins today, and overtime by day, week and month."""
+    t = Tables(spark, root)
+    rows = t.attendance.dropDuplicates(["id"]).select(
+        F.col("job_number").alias("person"), utc_date("check_time").alias("day"),
+        F.col("check_result").alias("result"), F.col("overtime_duration").alias("overtime"))
+    return W.attendance_kpis(rows, t.staff, as_of)
+
+
+def question_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Questions of the service desk with author, name and time."""
+    entries = W.unique_entries(Tables(spark, root).desk_entry, "question")
+    return W.question_feed(entries.withColumnRenamed("create_time", "ctime"))
+
+
+def knowledge_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each type of knowledge article."""
+    return W.knowledge_share(W.unique_entries(Tables(spark, root).desk_entry, "article"))
 
 
 def user_work_orders(spark: SparkSession, root: str) -> DataFrame:

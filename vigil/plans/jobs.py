@@ -249,7 +249,7 @@ def work_order_board_job(spark: SparkSession, root: str, out: str | None = None,
 
 
 def user_workspace_job(spark: SparkSession, root: str, out: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Personal workspace refresh: per-user activity, orders, alarm feed, trend and class mix.
+    """Personal workspace refresh: per-user activity, orders, alarms, questions, trend, class and knowledge mix.
 
     Returns the per-user activity rows of the day.
     """
@@ -260,8 +260,9 @@ def user_workspace_job(spark: SparkSession, root: str, out: str | None = None, a
     stores.upsert_snapshot(spark, f"{d}/asset_class_share",
                            W.asset_class_share(t.asset_category_mapping, t.asset_category), [], as_of)
     stores.upsert_snapshot(spark, f"{d}/alarm_feed", W.alarm_feed(t.alarm), [], as_of)
-    s = stores.upsert_snapshot(spark, f"{d}/user_activity", W.user_activity(t.work_order, t.staff, t.alarm),
-                               [], as_of)
+    stores.upsert_snapshot(spark, f"{d}/question_feed", boards.question_feed(spark, root), [], as_of)
+    stores.upsert_snapshot(spark, f"{d}/knowledge_share", boards.knowledge_share(spark, root), [], as_of)
+    s = stores.upsert_snapshot(spark, f"{d}/user_activity", boards.user_activity(spark, root), [], as_of)
     return s.drop("computed_at")
 
 

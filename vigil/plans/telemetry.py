@@ -185,3 +185,14 @@ def window_cogroup(spark: SparkSession, root: str, size="1 minute") -> DataFrame
     right = s.where(F.col("metric") == "101_101_101_101_101")
     return joins.window_cogroup(left, right, size)
 
+
+def ingest_labelled_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Samples of the exporters' topic."""
+    feed = Tables(spark, root).topic_feed.where("topic = 'exporter'")
+    return feeds.ingest_labelled_metrics(feed).drop("labels")
+
+
+def filter_by_tag(spark: SparkSession, root: str, key: str = "desc", denied=("usb插入",)) -> DataFrame:
+    """Events that carry a tag, one per offset, less those with a denied value."""
+    events = Tables(spark, root).topic_feed.where("topic = 'event'").dropDuplicates(["seq"])
+    return routing.filter_by_tag(events, key, denied).select("seq", "received_at", F.col("payload").alias("name"), "tags")
