@@ -49,8 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     on a cluster, executors could not see it, so there it is an error.
     """
     d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:  # setting it again would nest one more folder in it
+        return d
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
