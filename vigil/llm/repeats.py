@@ -6,7 +6,7 @@ neighbours share one, and only runs whose half-length window occurs again stay
 candidates.  Runs that repeat as a whole are settled there; single windows of
 full length are compared for the rest.
 
-Texts are packed into blocks of a few megabytes.  What a block asks about its
+Texts are packed into blocks of a megabyte.  What a block asks about its
 hashes goes to tasks by hash, each hash once a block, so a passage in a third
 of all documents weighs no more there than one entry for each block.
 """
@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.scratch import runs_of, stored
-from vigil.llm.text import BLANK_SPLIT, Texts, between, byte_values, prefix_sums, slices, windows
+from vigil.llm.text import BLANK_SPLIT, Texts, between, byte_values, every, prefix_sums, slices, windows
 
 WORD_WINDOW = 20
 BYTE_WINDOW = 200
 
+#: Bytes of text in a block; each becomes about a hundred in memory.
+BLOCK_BYTES = 1 << 20
+
 #: Bits for a place in a block, in the keys that find the least hash.
 PLACE_BITS = 28
 
@@ -43,7 +46,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         batch = batch.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-        for texts in slices(batch["text"], max_rows=1 << 20):
+        for texts in slices(batch["text"], BLOCK_BYTES, max_rows=1 << 20):
             yield pa.record_batch({"doc_ids": pa.array([batch["doc_id"][texts.rows]], pa.list_(pa.int64())), "offsets": [pack(texts.offsets.tobytes())], "data": [pack(texts.data.tobytes())]})
 
 
@@ -71,10 +74,13 @@ class Runs:
             self.run = np.zeros(0, np.int64)
             return
         half = window // 2
-        places = np.arange(len(units) - half + 1)
-        halves = between(self.sums, places, places + half)
+        halves = every(self.sums, half)
         low = np.uint64((1 << PLACE_BITS) - 1)
-        least = sliding_min((halves & ~low) | places.astype(np.uint64), window - half + 1)[self.starts] & low
+        placed = halves & ~low
+        placed |= np.arange(len(halves), dtype=np.uint64)
+        least = sliding_min(placed, window - half + 1)[self.starts]
+        least &= low
+        del placed
         new = np.concatenate(([True], (least[1:] != least[:-1]) | (self.text[1:] != self.text[:-1])))
         self.begins = np.flatnonzero(new)
         self.run = np.cumsum(new) - 1

@@ -80,6 +80,12 @@ def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
+def every(sums: np.ndarray, n: int) -> np.ndarray:
+    """Hash of each range of n values behind ``sums``, by where it starts."""
+    count = max(len(sums) - n, 0)
+    return mix((sums[n:] - sums[:count]) * powers(len(sums))[1][:count])
+
+
 class Texts:
     """Some whole texts: their bytes, and where each begins and ends."""
 
