@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.scratch import stored
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold blocks of text, but no article on their own.
@@ -118,7 +120,7 @@ def main_slots(pages: DataFrame) -> DataFrame:
     """host and slot: the path of the template element that holds each host's articles."""
     elements = pages.select("host", "page", "html").mapInArrow(_elements, "host string, page long, path string, n long, size long")
     # Equal occurrence vectors have equal sums of page and count.
-    vectors = elements.groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size"))
+    vectors = stored(elements.groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size")), "vectors")
     classes = vectors.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.count("*").alias("members"), F.sum("size").alias("held"))
     template = classes.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("held"), "vector"))).where("place = 1").select("host", "vector")
     whole = vectors.groupBy("host").agg(F.max("size").alias("whole"))
