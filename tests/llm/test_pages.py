@@ -19,3 +19,11 @@ def test_articles(spark):
         text = got[i, f"https://a.example/{i}"]
         assert text.split("\n\n")[-len(blocks):] == blocks and "disagree" not in text and "Buy" not in text, text
     assert got[11, None] == "" and got[12, "x"] == "" and got[13, "http://a.example:80/z"] == "plain < text"
+
+
+def test_titles_and_leads_in_elements_of_their_own(spark):
+    page = """<html><body><div class="x1"><a href=/{0}>Elsewhere {0}</a></div><article><header><h1><a href="#">Title {0}</a></h1></header>
+<div class="lead">Lead {0}</div><div class="entry"><p>Long text {0} of the article<p>and more of it {0}</div><section>Short end {0}</section></article></body></html>"""
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(5)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nLead {i}\n\nLong text {i} of the article\n\nand more of it {i}\n\nShort end {i}" for i in range(5)}

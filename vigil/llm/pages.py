@@ -2,8 +2,9 @@
 
 Elements whose number of occurrences is the same on every page of a host form
 an equivalence class, and the class found on all pages is the host's template.
-Nested by their paths, its elements divide a page into slots; the innermost
-one that holds most of the text, page furniture aside, is the article.
+Nested by their paths, its elements divide a page into slots.  The innermost
+one that holds most of the text, page furniture aside, is the main one; titles,
+leads and sections often stand in others, so those stay unless they only link.
 """
 
 from __future__ import annotations
@@ -29,19 +30,25 @@ _MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments
 _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = frozenset("ul ol dl table article section div body main".split())
 
-#: Share of the text that the article's slot holds at least.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: Share of the text that the main slot holds at least.
 MAIN_SHARE = 0.5
 
 
 class Blocks(HTMLParser):
-    """The blocks of text of a page outside its furniture, each with the path of its element."""
+    """The blocks of text of a page outside its furniture: the path of the element, the text, and whether it only links.
+
+    A heading is text of its own, also if it is a link.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.stack: list[tuple[str, str, bool, str]] = []
+        self.blocks: list[tuple[str, str, bool]] = []
         self.elements: dict[str, int] = {}
         self.words: list[str] = []
+        self.links = True
         self.feed(html)
         self.close()
         self.cut()
@@ -52,8 +59,8 @@ class Blocks(HTMLParser):
     def cut(self) -> None:
         """End the current block of text."""
         if text := " ".join("".join(self.words).split()):
-            self.blocks.append((self.path(), text))
-        self.words = []
+            self.blocks.append((self.path(), text, self.links))
+        self.words, self.links = [], True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -69,11 +76,13 @@ class Blocks(HTMLParser):
                     break
         names = dict(attrs)
         marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        hidden = tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.stack) or tag not in ("html", "body", "main", "article") and bool(_MARKS.search(marks)) or "hidden" in names
+        hidden = tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, *_ in self.stack) or tag not in ("html", "body", "main", "article") and bool(_MARKS.search(marks)) or "hidden" in names
         path = self.path() if tag in LEAVES else f"{self.path()}/{tag}.{'.'.join((names.get('class') or '').split())}".rstrip(".")
         if tag not in LEAVES:
             self.elements[path] = self.elements.get(path, 0) + 1
-        self.stack.append((tag, path, hidden or bool(self.stack) and self.stack[-1][2]))
+        _, _, above, role = self.stack[-1] if self.stack else ("", "", False, "")
+        role = "heading" if tag in _HEADINGS else role or ("link" if tag == "a" else "")
+        self.stack.append((tag, path, hidden or above, role))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -88,6 +97,8 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.stack and self.stack[-1][2]):
             self.words.append(data)
+            if self.links and not (self.stack and self.stack[-1][3] == "link") and not data.isspace():
+                self.links = False
 
 
 def within(path: str, slot: str) -> bool:
@@ -95,10 +106,11 @@ def within(path: str, slot: str) -> bool:
 
 
 def main_text(html: str | None, slot: str | None) -> str:
-    """The blocks in the slot, or all if the page has none there, with an empty line between them."""
+    """The page's blocks with an empty line between them, without elements outside the slot that hold links alone."""
     blocks = Blocks(html or "").blocks
-    inside = [text for path, text in blocks if slot is not None and within(path, slot)]
-    return "\n\n".join(inside or [text for _, text in blocks])
+    worded = {path for path, _, links in blocks if not links}
+    inside = [text for path, text, _ in blocks if path in worded or slot is not None and within(path, slot)]
+    return "\n\n".join(inside or [text for _, text, _ in blocks])
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +119,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page, html in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
             found = Blocks(html or "")
             held: dict[str, int] = {}
-            for path, text in found.blocks:
+            for path, text, _ in found.blocks:
                 while path:
                     held[path] = held.get(path, 0) + len(text)
                     path = path.rpartition("/")[0]
@@ -117,7 +129,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_slots(pages: DataFrame) -> DataFrame:
-    """host and slot: the path of the template element that holds each host's articles."""
+    """host and slot: the path of the template element that holds most of each host's articles."""
     elements = pages.select("host", "page", "html").mapInArrow(_elements, "host string, page long, path string, n long, size long")
     # Equal occurrence vectors have equal sums of page and count.
     vectors = stored(elements.groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size")), "vectors")
