@@ -27,3 +27,11 @@ def test_titles_and_leads_in_elements_of_their_own(spark):
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(5)]
     got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Title {i}\n\nLead {i}\n\nLong text {i} of the article\n\nand more of it {i}\n\nShort end {i}" for i in range(5)}
+
+
+def test_repeated_text_goes_and_wrappers_stay(spark):
+    page = """<html><body><div class="layout has-sidebar"><div class="sidebar"><p>Teaser {0}</div><div class="entry"><p>Read us daily
+<h1>Title {0}</h1><p>Text {0} of the article</div></div><div class="x2">All rights reserved by the mill and its many owners</div></body></html>"""
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nText {i} of the article" for i in range(12)}

@@ -1,20 +1,23 @@
 """Main text of web pages, by the template that pages of a host share.
 
-Elements whose number of occurrences is the same on every page of a host form
-an equivalence class, and the class found on all pages is the host's template.
-Nested by their paths, its elements divide a page into slots.  The innermost
-one that holds most of the text, page furniture aside, is the main one; titles,
-leads and sections often stand in others, so those stay unless they only link.
+Elements and texts whose number of occurrences is the same on every page of a
+host form an equivalence class.  A text in one class with an element that most
+pages have belongs to the host's template and is removed.  Of what varies, the
+innermost element that holds most is the main slot; titles, leads and sections
+often stand in others, so those stay unless they only link.  Tags and names
+that mark page furniture hide an element only if the main slot is not in it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.scratch import stored
@@ -23,8 +26,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold blocks of text, but no article on their own.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table thead tbody tfoot tr td th figure figcaption address hr".split()) | INLINE
-#: Elements that are never part of an article.
-FURNITURE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg menu dialog object".split())
+#: Elements whose text is not shown as such.
+UNSEEN = frozenset("head title script style noscript template button select textarea iframe svg object".split())
+#: Elements that are furniture unless they hold the main slot.
+FURNITURE = frozenset("nav footer aside form menu dialog".split())
 #: Words in class, id or role that mark the same.
 _MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?=$|[\s_-])", re.I)
 _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -34,10 +39,14 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Share of the text that the main slot holds at least.
 MAIN_SHARE = 0.5
+#: Pages that must share a text before it can belong to a template; fewer may be copies of an article.
+TEMPLATE_PAGES = 10
+#: Begins the path segment of an element that is marked as furniture.
+MARK = "!"
 
 
 class Blocks(HTMLParser):
-    """The blocks of text of a page outside its furniture: the path of the element, the text, and whether it only links.
+    """The blocks of text of a page: the path of the element, the text, and whether it only links.
 
     A heading is text of its own, also if it is a link.
     """
@@ -76,9 +85,12 @@ class Blocks(HTMLParser):
                     break
         names = dict(attrs)
         marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        hidden = tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, *_ in self.stack) or tag not in ("html", "body", "main", "article") and bool(_MARKS.search(marks)) or "hidden" in names
-        path = self.path() if tag in LEAVES else f"{self.path()}/{tag}.{'.'.join((names.get('class') or '').split())}".rstrip(".")
-        if tag not in LEAVES:
+        marked = tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, *_ in self.stack) or tag not in ("html", "body", "main", "article") and bool(_MARKS.search(marks))
+        hidden = tag in UNSEEN or "hidden" in names or marked and tag in INLINE
+        path = self.path()
+        if tag not in LEAVES or marked and tag not in INLINE:
+            classes = ".".join((names.get("class") or "").replace("/", "|").split())
+            path = f"{path}/{MARK if marked else ''}{tag}.{classes}".rstrip(".")
             self.elements[path] = self.elements.get(path, 0) + 1
         _, _, above, role = self.stack[-1] if self.stack else ("", "", False, "")
         role = "heading" if tag in _HEADINGS else role or ("link" if tag == "a" else "")
@@ -105,40 +117,72 @@ def within(path: str, slot: str) -> bool:
     return path == slot or path.startswith(slot + "/")
 
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """The page's blocks with an empty line between them, without elements outside the slot that hold links alone."""
-    blocks = Blocks(html or "").blocks
-    worded = {path for path, _, links in blocks if not links}
-    inside = [text for path, text, _ in blocks if path in worded or slot is not None and within(path, slot)]
-    return "\n\n".join(inside or [text for _, text, _ in blocks])
+def owner(path: str) -> str:
+    """The innermost element on the path that is marked as furniture, or nothing."""
+    at = path.rfind("/" + MARK)
+    end = path.find("/", at + 1)
+    return "" if at < 0 else path if end < 0 else path[:end]
+
+
+def text_key(path: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
 
+def main_text(html: str | None, slot: str | None, template: list[int] | None) -> str:
+    """The page's own blocks with an empty line between them.
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Texts of the template go, and so do furniture around the slot and elements
+    outside it that hold links alone.  A page with nothing else keeps the
+    texts that are not marked as furniture.
+    """
+    slot, template = slot or "", frozenset(template or ())
+    blocks = Blocks(html or "").blocks
+    shown = [b for b in blocks if not (mark := owner(b[0])) or within(slot, mark)]
+    if not shown and (sizes := Counter(owner(path) for path, text, links in blocks if not links for _ in text)):
+        slot = max(sizes, key=sizes.get)  # a page of another layout than most of its host
+        shown = [b for b in blocks if not (mark := owner(b[0])) or within(slot, mark)]
+    varied = [b for b in shown if text_key(b[0], b[1]) not in template] if template else shown
+    worded = {path for path, _, links in varied if not links}
+    inside = [text for path, text, _ in varied if path in worded or slot and within(path, slot)]
+    return "\n\n".join(inside or [text for _, text, _ in shown])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each page has each element, and each text in its element."""
     for batch in batches:
         rows = []
         for host, page, html in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
             found = Blocks(html or "")
-            held: dict[str, int] = {}
-            for path, text, _ in found.blocks:
-                while path:
-                    held[path] = held.get(path, 0) + len(text)
-                    path = path.rpartition("/")[0]
-            rows += [(host, page, path, n, held.get(path, 0)) for path, n in found.elements.items()]
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["host", "page", "path", "n", "size"])
-
-
-def main_slots(pages: DataFrame) -> DataFrame:
-    """host and slot: the path of the template element that holds most of each host's articles."""
-    elements = pages.select("host", "page", "html").mapInArrow(_elements, "host string, page long, path string, n long, size long")
+            texts = Counter((path, text) for path, text, _ in found.blocks)
+            rows += [(host, page, path, None, n, 0) for path, n in found.elements.items()]
+            rows += [(host, page, path, text_key(path, text), n, n * len(text)) for (path, text), n in texts.items()]
+        columns = list(zip(*rows)) or [[]] * 6
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "page", "path", "text", "n", "size"])
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """host, slot (path of the element that holds most of what varies) and template (keys of the texts that don't)."""
+    found = pages.select("host", "page", "html").mapInArrow(_occurrences, "host string, page long, path string, text long, n long, size long")
     # Equal occurrence vectors have equal sums of page and count.
-    vectors = stored(elements.groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size")), "vectors")
-    classes = vectors.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.count("*").alias("members"), F.sum("size").alias("held"))
-    template = classes.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("held"), "vector"))).where("place = 1").select("host", "vector")
-    whole = vectors.groupBy("host").agg(F.max("size").alias("whole"))
-    slots = vectors.join(template, ["host", "vector"]).join(whole, "host").where(F.col("size") >= MAIN_SHARE * F.col("whole"))
-    depth = F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit("")))
-    return slots.groupBy("host").agg(F.max_by("path", F.struct(depth, "size", "path")).alias("slot"))
+    vectors = stored(found.groupBy("host", "path", "text").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size")), "vectors")
+    elements, texts = vectors.where("text is null"), vectors.where("text is not null")
+    most = elements.groupBy("host").agg(F.max("pages").alias("most"))
+    classes = (elements.where(F.col("pages") >= TEMPLATE_PAGES).select("host", "vector", "pages").distinct()
+               .join(most, "host").where(2 * F.col("pages") >= F.col("most")).select("host", "vector"))
+    fixed = texts.where(F.col("pages") >= TEMPLATE_PAGES).join(classes, ["host", "vector"], "left_semi").select("host", "text")
+    template = fixed.groupBy("host").agg(F.collect_set("text").alias("template"))
+
+    often = texts.where(F.col("pages") >= TEMPLATE_PAGES).join(fixed, ["host", "text"], "left_anti")
+    varied = texts.where(F.col("pages") < TEMPLATE_PAGES).unionByName(often.select(texts.columns))
+    places = varied.groupBy("host", "path").agg(F.sum("size").alias("size")).withColumn("owner", F.regexp_extract("path", f"^(.*/{MARK}[^/]*)", 1))
+    owners = places.groupBy("host", "owner").agg(F.sum("size").alias("whole"))
+    main = owners.groupBy("host").agg(F.max_by(F.struct("owner", "whole"), F.struct("whole", "owner")).alias("main")).select("host", "main.*")
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice(parts, 1, i), "/").alias("path")))
+    held = (places.join(main, ["host", "owner"]).select("host", "whole", "size", F.inline(above))
+            .groupBy("host", "whole", "depth", "path").agg(F.sum("size").alias("size")).where(F.col("size") >= MAIN_SHARE * F.col("whole")))
+    slots = held.groupBy("host").agg(F.max_by("path", F.struct("depth", "size", "path")).alias("slot"))
+    return slots.join(template, "host", "full")
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -152,8 +196,8 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, slot) for html, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist())]
+            texts = [main_text(*row) for row in zip(*(batch[c].to_pylist() for c in ("html", "slot", "template")))]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
-    found = rows.join(main_slots(rows), "host", "left").select("page_id", "url", "html", "slot")
+    found = rows.join(templates(rows), "host", "left").select("page_id", "url", "html", "slot", "template")
     return found.mapInArrow(work, found.select("page_id", "url", F.col("html").alias("text")).schema)
