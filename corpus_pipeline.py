@@ -20,8 +20,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(documents)
+    """One document of each group that shares 80 % of its shingles."""
+    return near_duplicates.without_near_duplicates(documents, percent=80)
 
 
 def drop_benchmark_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

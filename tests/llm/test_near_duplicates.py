@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from vigil.llm.components import components
-from vigil.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from vigil.llm.near_duplicates import REGISTERS, band_registers, near_duplicate_groups, without_near_duplicates
 
 
 def word_sets(text, n=5):
@@ -69,3 +70,18 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, 101), (7, 7), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert len({got[i] for i in range(1, 21)}) == 1 and got[100] == got[101] != got[1] and len(got) == 22
+
+
+def test_training_documents_share_less_than_80_percent(spark):
+    words = [f"w{i}" for i in range(100)]
+    other = [*words[:30], "x", *words[31:60], "y", *words[61:]]
+    one, two = word_sets(" ".join(words)), word_sets(" ".join(other))
+    assert 0.80 < len(one & two) / len(one | two) < 0.82
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_duplicates(spark, documents, "").collect()] == [1]
+
+
+def test_bands_find_links_at_every_threshold():
+    for percent in range(10, 101):
+        n = band_registers(percent)
+        assert (1 - (percent / 100) ** n) ** (REGISTERS // n) < 1e-4, percent

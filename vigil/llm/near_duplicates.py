@@ -27,7 +27,8 @@ SHINGLE_WORDS = 5
 PERCENT = 85
 
 REGISTERS = 256
-BAND_REGISTERS = 8
+#: Chance that no band shows a pair of sets right at the threshold.
+MISSED = 5e-5
 #: Base and rate of the registers' exponential scale, which ends at 2**16 - 1.
 BASE, RATE = 1.001, 20.0
 
@@ -67,8 +68,14 @@ def likeliest_overlap(one: np.ndarray, others: np.ndarray, size: int, sizes: np.
     return (s - np.sqrt(np.maximum(s * s - 4 * u * u * v * v * REGISTERS * equal, 0))) / (2 * u * v * REGISTERS)
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bands = REGISTERS // BAND_REGISTERS
+def band_registers(percent: int) -> int:
+    """The most registers a band can have without missing more pairs of that similarity than MISSED."""
+    return max((n for n in range(1, REGISTERS + 1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), default=1)
+
+
+def _sketched(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    width = band_registers(percent)
+    bands = REGISTERS // width
     for batch in batches:
         for texts in slices(batch["text"]):
             hashes, text = shingles(texts)
@@ -83,11 +90,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = order & np.uint64((1 << 52) - 1)
                 firsts = np.searchsorted(owner, full)
                 set_id[full] = mix(np.add.reduceat(mix(values + np.uint64(1)), firsts))
-                found = registers(hashes, np.searchsorted(text, full)).view(np.uint64)
-                words = found.reshape(len(full), bands, BAND_REGISTERS // 4)
+                found = registers(hashes, np.searchsorted(text, full))[:, : bands * width].reshape(len(full), bands, width)
                 key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(full), bands)).copy()
-                for i in range(words.shape[2]):
-                    key = mix(key * np.uint64(31) + words[:, :, i] + np.uint64(1))
+                for i in range(width):
+                    key = mix(key * np.uint64(31) + found[:, :, i] + np.uint64(1))
                 keys[full] = key
             empty = sizes == 0
             offsets = np.concatenate(([0], np.cumsum(np.where(empty, 0, bands)))).astype(np.int32)
@@ -170,7 +176,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
-    sketches = stored(hashed.mapInArrow(_sketched, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "sketches")
+    sketches = stored(hashed.mapInArrow(lambda batches: _sketched(batches, percent), "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "sketches")
     classes = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     keys = classes.select("set_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b")
