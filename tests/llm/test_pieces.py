@@ -30,3 +30,11 @@ def test_round_trip_with_dropout(spark, medium):
     assert one.exceptAll(encoded(documents, model_path(), 1, 0.2)).count() == 0 < one.exceptAll(two).count()
     back = {tuple(r) for r in decoded(encoded(odd, model_path(), 3, 0.5), model_path()).collect()}
     assert back == {(i, t or "") for i, t, _ in rows}
+
+
+def test_a_word_is_cut_in_many_ways():
+    pieces = Pieces(model_path())
+    ids, offsets = pieces.encode([" again" * 400] * 2, np.array([1, 2], np.uint64), 0.3)
+    one, two = ids[: offsets[1]].tolist(), ids[offsets[1] :].tolist()
+    starts = [i for i, x in enumerate(one) if pieces.spelling[pieces.places[x]] == 0x20] + [len(one)]
+    assert len({tuple(one[a:b]) for a, b in zip(starts, starts[1:])}) > 5 and one != two

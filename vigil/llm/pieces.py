@@ -2,12 +2,14 @@
 
 Byte-pair encoding merges the best pair of neighbouring pieces until none is
 left.  With dropout, a keyed hash of the text unit and of the pair's place
-skips some candidates for good, so a word is cut in different ways from one
-seed, or one group of documents, to another, and decodes to the same text.
+skips some candidates for good.  The key is made of the seed, the document and
+the unit's place in it, so a word is cut in different ways wherever it occurs,
+and decodes to the same text.
 
 A unit is a run of spaces with the characters after it: no piece of the
-vocabulary reaches over its ends.  Distinct units of a slice are merged
-together, one merge each per step; very long ones use a heap.
+vocabulary reaches over its ends.  The units of a slice are merged together,
+one merge each per step, and equal ones once if there is no dropout; very long
+ones use a heap.
 """
 
 from __future__ import annotations
@@ -26,10 +28,8 @@ from vigil.llm.text import between, mix, prefix_sums
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Documents fall into so many groups by doc_id; each cuts words in its own way.
-VARIANTS = 2
 #: Characters handled at once, and the longest unit merged together with others.
-SLICE_CHARS = 2 << 20
+SLICE_CHARS = 1 << 18
 LONG_UNIT = 64
 
 _PLACES = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
@@ -168,7 +168,7 @@ class Pieces:
         return [symbols[i] for i in left], left
 
     def encode(self, texts: list[str | None], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Piece numbers of all texts, and where each text's begin; equal keys cut alike."""
+        """Piece numbers of all texts, and where each text's begin; equal texts with equal keys are cut alike."""
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
         points = np.frombuffer("".join([" " + t for t in texts if t]).encode("utf-32-le", "surrogatepass"), np.uint32)
         if not len(points):
@@ -183,7 +183,10 @@ class Pieces:
         starts = np.append(np.flatnonzero(opens), len(points))
         text = np.searchsorted(offsets, starts[:-1], "right") - 1
         sums = prefix_sums(points.astype(np.uint64) + np.uint64(1))
-        unit_key = mix(between(sums, starts[:-1], starts[1:]) ^ keys[text])
+        unit_key = between(sums, starts[:-1], starts[1:])
+        if dropout:
+            nth = np.arange(len(text)) - np.searchsorted(text, text)
+            unit_key = mix(unit_key ^ mix(keys[text] + nth.astype(np.uint64)))
         _, first, which = np.unique(unit_key, return_index=True, return_inverse=True)
 
         symbols = self.character[points].astype(np.int64)
@@ -261,14 +264,13 @@ def encoded(documents: DataFrame, model_file: str, seed: int = 0, dropout: float
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: Pieces = shared.value
         for batch in batches:
-            texts, groups = batch["text"].to_pylist(), batch["variant"].to_numpy()
+            texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
             for a, b in _parts(texts):
-                ids, offsets = pieces.encode(texts[a:b], mix(groups[a:b].astype(np.uint64) + np.uint64(1)), dropout)
+                ids, offsets = pieces.encode(texts[a:b], mix(keys[a:b].astype(np.uint64)), dropout)
                 same = [x == (t or "") for x, t in zip(pieces.decode(ids, offsets), texts[a:b])]
                 yield pa.record_batch({"doc_id": batch["doc_id"][a:b], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), "lossless": pa.array(same)})
 
-    variant = F.xxhash64(F.lit(seed), F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)))
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("variant", variant)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
     return rows.mapInArrow(work, "doc_id long, ids array<int>, lossless boolean")
 
 
