@@ -32,3 +32,10 @@ def test_measures_and_verdicts(spark):
         r = got[doc]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain(text), text
     assert all(got[100 + i].kept for i in range(60)) and not got[300].kept and not got[300].base_failed and got[203].base_failed
+
+
+def test_small_languages_are_known(spark):
+    rows = [(i, " ".join(f"word{(7 * k + i) % 90}" for k in range(90)), f"l{i}") for i in range(70)]
+    rows.append((100, " ".join("абвгдежзик"[k % 10] * (1 + k // 10) for k in range(60)), "small"))
+    got = {r.doc_id: r for r in judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got[100].kept and got[100].character_distance < 0.01

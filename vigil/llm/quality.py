@@ -19,8 +19,8 @@ from vigil.llm.text import BLANK_SPLIT, TERM_SPLIT, Texts, between, byte_values,
 MIN_WORDS = 50
 REPEAT_PERCENT = 50
 
-#: Words of a reference, the slots by which words are counted, and languages with a reference.
-COMMON_WORDS, WORD_SLOTS, LANGUAGES = 64, 8192, 64
+#: Words of a reference, and the slots by which words are counted.
+COMMON_WORDS, WORD_SLOTS = 64, 8192
 #: Distances beyond which a text has no known language's characters or words.
 CHARACTER_LIMIT, WORD_LIMIT = 0.28, 0.45
 
@@ -112,14 +112,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def references(documents: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(characters by kind, slots of common words, their counts with all others' last) of the largest languages."""
+    """(characters by kind, slots of common words, their counts with all others' last) of every language."""
     rows = documents.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = rows.mapInArrow(_counted, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     ranked = counts.withColumn("word", F.col("slot") >= KINDS).withColumn("place", F.row_number().over(Window.partitionBy("lang", "word").orderBy(F.desc("n"), "slot")))
     slot = F.when(F.col("word") & (F.col("place") > COMMON_WORDS), -1).otherwise(F.col("slot")).alias("slot")
-    short = ranked.groupBy("lang", slot).agg(F.sum("n").alias("n")).groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list(F.struct("slot", "n")).alias("counts"))
+    short = ranked.groupBy("lang", slot).agg(F.sum("n").alias("n")).groupBy("lang").agg(F.collect_list(F.struct("slot", "n")).alias("counts"))
     found = []
-    for row in short.orderBy(F.desc("size"), "lang").limit(LANGUAGES).collect():
+    for row in short.collect():
         counts = dict(map(tuple, row.counts))
         slots = np.array(sorted(s for s in counts if s >= KINDS), np.int64)
         found.append((np.array([counts.get(k, 0) for k in range(KINDS)], float), slots - KINDS, np.array([*(counts[s] for s in slots), counts.get(-1, 0)], float)))
