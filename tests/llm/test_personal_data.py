@@ -38,3 +38,12 @@ def test_revealing_words(spark):
     assert {(1, "please ask  of the mill at [EMAIL] or call 1"), (90, None), (91, ""), (None, "at [EMAIL]")} <= texts
     assert sanitised(documents).count() == len(rows) and sanitised(documents).columns == documents.columns
     assert personal_data(documents.limit(0)).count() == 0
+
+
+def test_revealing_words_go_everywhere(spark):
+    far = " and so on" * 5
+    rows = [(i, f"please ask Rumpel{far} at rumpel@mill.example") for i in range(4)] + [(4, "é Rumpel and so on"), (5, "write to Zwerg at zwerg@mill.example"), (6, "write to them")]
+    rows += [(10 + i, "please ask and so on at noon") for i in range(60)]
+    got = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == f"please ask [NAME]{far} at [EMAIL]" and "Rumpel" not in got[4] and got[4].startswith("é ") and got[4].endswith(" and so on")
+    assert got[5] == "write to  at [EMAIL]" and got[6] == "write to them" and got[10] == rows[-1][1]

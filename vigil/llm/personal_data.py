@@ -1,11 +1,14 @@
 """Personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  The
-words around such a value are then weighed by what they tell about it: the
-mutual information of word and value over all documents, as a share of the
-information in the value itself.  A word that occurs with one value alone
+words of documents with such a value are then weighed by what they tell about
+it: the mutual information of word and value over all documents, as a share of
+the information in the value itself.  A word that occurs with one value alone
 reveals it fully and is removed; one beyond the threshold is replaced by its
-kind.
+kind.  That holds wherever the word stands, also in documents without the value.
+
+A value in few documents shares too little with others for an estimate: it is
+revealed by the words beside it that no document without it has.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from vigil.llm.text import LOWER, TERM_SPLIT, between, byte_values, distinct, pr
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
-#: Words on either side of a value that may reveal it.
+#: Words on either side of a rare value that may reveal it.
 NEAR_TERMS = 5
-#: Documents in which a word must stand beside a value before it can reveal it.
+#: Documents that a word and a value must share for an estimate; a value in fewer is rare.
 SUPPORT = 3
 #: Share of a value's information from which a word reveals it.
 DISCLOSURE = 0.9
@@ -103,23 +106,77 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-_NEAR = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-_FOUND = "doc_id long, key long, spans array<struct<kind:int,start:int,end:int>>, near array<struct<entity:long,term:long,start:int,end:int>>"
+_NEAR = pa.struct([("entity", pa.int64()), ("term", pa.int64())])
+_FOUND = "doc_id long, key long, spans array<struct<kind:int,start:int,end:int>>, entities array<long>, near array<struct<entity:long,term:long>>, words array<long>"
+
+
+def _outside(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text without its values."""
+    out, at = [], 0
+    for start, end in sorted((s, e) for _, s, e in spans):
+        out.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*out, text[at:]])
+
+
+def _distinct_words(texts: list[str]) -> Iterator[list[int]]:
+    for part in slices(pa.array(texts, pa.large_string())):
+        words = part.words(TERM_SPLIT)
+        hashes = words.hashes(lower=True)
+        for a, b in zip(words.first, words.first[1:]):
+            yield distinct(hashes[a:b]).view(np.int64).tolist()
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans, near, entities, terms = [], [], [], []
+        spans, near, entities, terms, rest = [], [], [], [], []
         for row in range(len(batch)):
             text = batch["text"][row].as_py() or ""
             own = personal_spans(text)
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
             near.append(list(near_terms(text, own)) if own else [])
-            entities += [text[own[i][1] : own[i][2]] for i, _, _ in near[-1]]
+            entities += [text[s:e] for _, s, e in own]
             terms += [text[s:e] for _, s, e in near[-1]]
-        both = zip(_hashes(entities).tolist(), _hashes(terms).tolist())
-        near = [[{"entity": (h := next(both))[0], "term": h[1], "start": s, "end": e} for _, s, e in own] for own in near]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], "spans": pa.array(spans, pa.list_(_SPAN)), "near": pa.array(near, pa.list_(_NEAR))})
+            if own:
+                rest.append(_outside(text, own))
+        values, terms, words = iter(_hashes(entities).tolist()), iter(_hashes(terms).tolist()), _distinct_words(rest)
+        entities = [[next(values) for _ in own] for own in spans]
+        near = [[{"entity": own[i], "term": next(terms)} for i, _, _ in beside] for own, beside in zip(entities, near)]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], "spans": pa.array(spans, pa.list_(_SPAN)), "entities": pa.array(entities, pa.list_(pa.int64())),
+                               "near": pa.array(near, pa.list_(_NEAR)), "words": pa.array([next(words) if own else [] for own in spans], pa.list_(pa.int64()))})
+
+
+def _filter(terms: DataFrame):
+    """Bits that are set for the hashes in column term, and for few others, on all workers."""
+    slot = F.col("term").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = terms.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits")).collect()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    if words:
+        bits[[w.at for w in words]] = [w.bits for w in words]
+    return terms.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+
+def _passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+
+
+def _places(filter_):
+    """Where each document has words that pass the filter, in code points."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                words = texts.words(TERM_SPLIT)
+                hashes = words.hashes(lower=True)
+                some = _passing(filter_.value, hashes)
+                text = words.text_of()[some]
+                points = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
+                start, end = (points[x[some]] - points[texts.offsets[text]] for x in (words.starts, words.ends))
+                yield pa.record_batch({"key": batch["key"][texts.rows].take(pa.array(text)), "term": pa.array(hashes[some].view(np.int64)),
+                                       "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
+
+    return work
 
 
 def _counted(filter_):
@@ -131,8 +188,7 @@ def _counted(filter_):
             for texts in slices(batch["text"]):
                 words = texts.words(TERM_SPLIT)
                 hashes = words.hashes(lower=True)
-                slot = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                some = np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+                some = _passing(bits, hashes)
                 order = np.lexsort((words.text_of()[some], hashes[some]))
                 hashes, text = hashes[some][order], words.text_of()[some][order]
                 new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])))[: len(hashes)]
@@ -149,25 +205,30 @@ def _key(documents: DataFrame) -> DataFrame:
 
 
 def _revealing(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Columns key and terms: (start, end, whole) of the words that reveal a value near them."""
-    near = found.where("size(near) > 0").select("key", F.inline("near"))
-    beside = near.groupBy("entity", "term").agg(F.count_distinct("key").alias("both"))
-    values = near.groupBy("entity").agg(F.count_distinct("key").alias("with_value"))
-    often = stored(beside.where(F.col("both") >= SUPPORT).join(values, "entity"), "terms")
-    slot = F.col("term").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = often.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(term & 63 as int))")).alias("bits")).collect()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    if words:
-        bits[[w.at for w in words]] = [w.bits for w in words]
-    filter_ = rows.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
-    counts = rows.select("text").mapInArrow(_counted(filter_), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
+    """Columns key and terms: (start, end, whole) of all words that reveal a value, outside of values."""
+    some = found.where("size(spans) > 0")
+    held = some.select("key", F.explode(F.array_distinct("entities")).alias("entity")).distinct()
+    values = stored(held.groupBy("entity").agg(F.count("*").alias("with_value")), "values")
+    common, rare = values.where(F.col("with_value") >= SUPPORT), values.where(F.col("with_value") < SUPPORT)
+    words = some.select("key", "words").dropDuplicates(["key"])
+    together = (held.join(common, "entity").join(words, "key").select("entity", "with_value", F.explode("words").alias("term"))
+                .groupBy("entity", "with_value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT))
+    beside = (some.select("key", F.inline("near")).distinct().join(rare, "entity")
+              .groupBy("entity", "with_value", "term").agg(F.count("*").alias("both")))
+    pairs = stored(together.unionByName(beside), "terms")
+    counts = rows.select("text").mapInArrow(_counted(_filter(pairs)), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = F.lit(float(found.count()))
     # Repeated rows count in with_term but not in both, so the share is never overstated.
     told = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     share = told / F.log2(total / F.col("with_value"))
-    revealing = often.join(counts, "term").where(F.col("with_value") < total).withColumn("share", share).where(F.col("share") >= DISCLOSURE)
-    return (near.join(revealing.select("entity", "term", "share"), ["entity", "term"]).groupBy("key", "start", "end").agg(F.max("share").alias("share"))
-            .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", (F.col("share") > 1 - 1e-9).alias("whole")))).alias("terms")))
+    reveals = F.when(F.col("with_value") < SUPPORT, F.col("with_term") <= F.col("both")).otherwise(F.col("share") >= DISCLOSURE)
+    revealing = stored(pairs.join(counts, "term").where(F.col("with_value") < total).withColumn("share", share).where(reveals)
+                       .groupBy("term").agg(F.max("share").alias("share")), "revealing")
+    places = rows.select("key", "text").mapInArrow(_places(_filter(revealing)), "key long, term long, start int, end int").join(revealing, "term")
+    marked = places.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end", (F.col("share") > 1 - 1e-9).alias("whole")))).alias("terms"))
+    taken = some.select("key", "spans").dropDuplicates(["key"])
+    apart = F.filter("terms", lambda t: ~F.exists(F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return marked.join(taken, "key", "left").select("key", apart.alias("terms")).where("size(terms) > 0")
 
 
 def joined_spans(spans: Column, kind) -> Column:
@@ -179,7 +240,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, spans (kind, start, end) and terms (start, end, whole).
 
     Offsets count code points, ends excluded.  ``spans`` are ordered by KINDS,
-    then start.  ``terms`` are the words that reveal a value near them.  A null
+    then start.  ``terms`` are the words that reveal a value of any document.  A null
     text has none of either.
     """
     rows = _key(documents)
