@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, language_model, near_duplicates, pages, personal_data, pieces, quality, repeats, toxicity
+from vigil.llm import centroids, decontamination, language_model, near_duplicates, packing, pages, personal_data, pieces, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,16 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return pages.extracted(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in training sequences, and a checksum of each piece."""
+    pieces = packing.packed(table(spark, folder, "documents"), packing.vocabulary_path())
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector, and how close together each cluster is."""
+    found = centroids.clustered(table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
