@@ -62,6 +62,8 @@ WIN_NET_SUMS = {
 # Windows CPU and volumes.
 WIN_CPU = "101_100_101_101_101"
 WIN_VOLUME_LABEL = "101_100_103_103_103"
+# Linux: used share of a disk in percent.
+LINUX_DISK_USAGE = "101_101_107_107_107"
 WIN_BLOCK_SIZE = "101_100_103_104_104"
 WIN_BLOCKS = "101_100_103_105_105"
 WIN_BLOCKS_USED = "101_100_103_106_106"

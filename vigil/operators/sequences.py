@@ -103,3 +103,34 @@ def count_ahead(df: DataFrame, keys: list[str], span_us: int, out: str, bucket_u
     w = Window.partitionBy(*keys, "_bk").orderBy("_us").rangeBetween(0, span_us - 1)
     return (both.withColumn(out, F.count(F.lit(1)).over(w)).where(F.col("_core"))
             .drop("_us", "_bk", "_core"))
+
+
+def previous_time(df: DataFrame, keys: list[str], order: tuple, bucket: str, out: str) -> DataFrame:
+    """Add ``out``: ``order[0]`` of the row before in its key (NULL for the first).
+
+    The first row of a bucket takes the last time of the key's earlier buckets.
+    """
+    at = order[0]
+    d = df.withColumn("_lag", F.lag(at).over(Window.partitionBy(*keys, bucket).orderBy(*order)))
+    per = df.groupBy(*keys, bucket).agg(F.max(at).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(*keys, bucket, F.max("_last").over(earlier).alias("_earlier"))
+    return d.join(per, [*keys, bucket]).withColumn(out, F.coalesce("_lag", "_earlier")).drop("_lag", "_earlier")
+
+
+def running_totals(df: DataFrame, keys: list[str], at: str, sums: list[str], latest: list[str], bucket: str) -> DataFrame:
+    """Replace columns by what they come to over all rows of the key at or before each row's time.
+
+    ``sums`` are added up; of ``latest`` the greatest is taken.  Totals run
+    inside (key, bucket) and start from those of the key's earlier buckets.
+    """
+    upto = Window.partitionBy(*keys, bucket).orderBy(at)
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    per = df.groupBy(*keys, bucket).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums], *[F.max(c).alias(f"_t_{c}") for c in latest])
+    per = per.select(*keys, bucket, *[F.sum(f"_t_{c}").over(earlier).alias(f"_e_{c}") for c in sums],
+                     *[F.max(f"_t_{c}").over(earlier).alias(f"_e_{c}") for c in latest])
+    kept = [c for c in df.columns if c not in sums and c not in latest]
+    d = df.select(*kept, *[F.sum(c).over(upto).alias(c) for c in sums], *[F.max(c).over(upto).alias(c) for c in latest])
+    return d.join(per, [*keys, bucket]).select(
+        *kept, *[(F.col(c) + F.coalesce(f"_e_{c}", F.lit(0))).alias(c) for c in sums],
+        *[F.coalesce(c, f"_e_{c}").alias(c) for c in latest])

@@ -112,11 +112,6 @@ def parse_once(df: DataFrame, column: str, schema: str, alias: str) -> DataFrame
     return df.select("*", F.inline(F.array(F.struct(F.from_json(F.col(column), schema).alias(alias)))))
 
 
-def unique_payloads(raw: DataFrame) -> DataFrame:
-    """One row per distinct payload text, with its smallest offset."""
-    return raw.groupBy("payload").agg(F.min("seq").alias("seq"))
-
-
 def unique_offsets(raw: DataFrame) -> DataFrame:
     """One row per source offset; rows sharing an offset are copies."""
     return raw.dropDuplicates(["seq"])
@@ -282,18 +277,18 @@ def ingest_labelled_metrics(raw: DataFrame) -> DataFrame:
     port; the time is ISO-8601 with a zone.  Rejects invalid JSON, a missing
     name and an unreadable time.  One row per distinct payload text.
     """
-    u = unique_payloads(raw.select("payload", "seq"))
-    df = parse_once(u, "payload", LABELLED_SCHEMA, "j")
+    df = parse_once(raw.select("payload", "seq"), "payload", LABELLED_SCHEMA, "j")
     name = F.trim(F.col("j.name"))
     parts = F.split(name, "_", 2)
     t = F.trim(F.col("j.timestamp"))
     ts = F.coalesce(
-        F.when(t.rlike("^[0-9]+$"), F.timestamp_micros(t.try_cast("bigint") * F.lit(1000))),
+        F.when(t.rlike("^[0-9]+$"), _message_time(t)),
         F.when(t.rlike(_ISO_ZONED), F.try_to_timestamp(t)))
     inst = F.try_element_at(F.col("j.labels"), F.lit("instance"))
     host = F.regexp_replace(F.trim(inst), r":[0-9]+$", "")
     ok = is_whole_object(F.col("payload")) & name.isNotNull() & (name != "") & ts.isNotNull()
-    return df.where(ok).select(
+    parsed = df.where(ok).select(
+        F.xxhash64("payload").alias("_payload"),
         parts[0].alias("family"),
         host.alias("host"),
         F.when(F.size(parts) > 1, parts[1]).otherwise(F.lit("0")).alias("metric"),
@@ -306,3 +301,7 @@ def ingest_labelled_metrics(raw: DataFrame) -> DataFrame:
         finite_double(F.col("j.value")).alias("value"),
         F.col("j.labels").alias("labels"),
     )
+    # As with the other feeds, fields are grouping keys; labels can't be one.
+    keys = [c for c in SAMPLE_COLUMNS if c != "seq"]
+    return parsed.groupBy("_payload", *keys).agg(F.min("seq").alias("seq"), F.any_value("labels").alias("labels")).select(
+        "family", "host", "metric", "instance", "name_local", "name_en", "ts", "seq", "raw_value", "value", "labels")
