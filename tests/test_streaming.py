@@ -8,13 +8,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from helpers import rows
-from vigil.operators import records, rules
-from vigil.plans import common, jobs
+from vigil.operators import records
+from vigil.plans import jobs
 from vigil.sources import feeds
 from vigil.streaming.landing import land_feed
 
-RULE_TABLES = ["asset", "alarm_strategy", "strategy_trigger"]
-
 
 def split_feed(src_root, dst_root, table, parts):
     t = pq.read_table(os.path.join(src_root, f"{table}.parquet"))
@@ -41,28 +39,6 @@ def test_landing_survives_restart(spark, odd, scratch_dir):
     assert again.count() == t.num_rows
 
 
-def test_metric_alarm_job_equals_batch(spark, odd, small, scratch_dir):
-    root = os.path.join(scratch_dir, "tables")
-    os.makedirs(root)
-    for name in RULE_TABLES:
-        pq.write_table(pq.read_table(os.path.join(small, f"{name}.parquet")), os.path.join(root, f"{name}.parquet"))
-    split_feed(small, root, "metric_feed", 3)
-    out = os.path.join(scratch_dir, "job")
-    got = jobs.metric_alarm_job(spark, root, out)
-    # batch definition over the whole table
-    raw = spark.read.parquet(os.path.join(small, "metric_feed.parquet"))
-    g = jobs.gauge_rows(feeds.ingest_coded_metrics(raw))
-    alerts = rules.grade_alerts(g, common.thresholds(spark, root))
-    expect = records.condensed_alarms(alerts)
-    cols = ["pattern", "host", "metric", "instance", "ts", "level_id", "code", "rule"]
-    assert rows(got, *cols) == rows(expect, *cols)
-    # a rerun adds no alarm records
-    stored = spark.read.parquet(os.path.join(out, "alarm_records")).count()
-    jobs.metric_alarm_job(spark, root, out)
-    assert spark.read.parquet(os.path.join(out, "alarm_records")).count() == stored
-    assert spark.read.parquet(os.path.join(out, "points")).where(F.col("day").isNotNull()).count() > 0
-
-
 def test_log_search_job(spark, small, scratch_dir):
     root = os.path.join(scratch_dir, "tables")
     os.makedirs(root)
@@ -74,31 +50,6 @@ def test_log_search_job(spark, small, scratch_dir):
     assert rows(docs, "index", "id", "json") == rows(expect, "index", "id", "json")
 
 
-def test_grade_stream_equals_batch(spark, small, scratch_dir):
-    from vigil.operators import routing
-    from vigil.sources.tables import Tables
-    from vigil.streaming.landing import feed_stream
-    from vigil.streaming.queries import grade_stream
-    root = os.path.join(scratch_dir, "tables")
-    os.makedirs(root)
-    split_feed(small, root, "metric_feed", 3)
-    t = Tables(spark, small)
-
-    def current_rules():
-        return rules.resolve_rules(t.strategy_trigger, t.alarm_strategy, t.asset)
-
-    out = os.path.join(scratch_dir, "out")
-    q = grade_stream(feed_stream(spark, root, "metric_feed", 1), current_rules, out,
-                     os.path.join(scratch_dir, "ck"))
-    q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "alerts"))
-    samples = routing.convert_units(feeds.ingest_coded_metrics(t.metric_feed))
-    expect = rules.grade_with_live_rules(samples, current_rules())
-    cols = ("host", "metric", "ts", "level", "threshold")
-    # redelivered payloads keep the offset of their first landing
-    assert rows(got, *cols) == rows(expect, *cols)
-
-
 def test_top_hosts_stream_ranks_closed_windows(spark, small, scratch_dir):
     from vigil.operators import counters
     from vigil.plans import common

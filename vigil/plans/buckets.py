@@ -4,7 +4,7 @@ Rows are written into new folders only, and a small log says which folders hold
 the current rows of a bucket.  A write counts once it is in the log, so one that
 breaks off is never seen, and nothing that may be read is changed.
 
-Layout: ``<path>/rows-<id>/bucket=<n>/`` and ``<path>/log/``.  One writer at a time.
+Layout: ``<path>/rows/part=<id>/bucket=<n>/`` and ``<path>/log/``.  One writer at a time.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class BucketTable:
         return self.spark.read.schema(LOG).parquet(f"{self.path}/log")
 
     def _write(self, rows: DataFrame, buckets: Iterable[int] | None) -> list[int]:
-        folder = f"{self.path}/rows-{uuid.uuid4().hex}"
+        folder = f"{self.path}/rows/part={uuid.uuid4().hex}"
         # Few files per bucket, yet a large bucket is written by several tasks.
         dealt = rows.withColumn("bucket", self.bucket_of(F.col(self.at))).hint("rebalance", F.col("bucket"))
         dealt.write.partitionBy("bucket").parquet(folder)
@@ -56,14 +56,27 @@ class BucketTable:
         """Store ``rows`` in place of all that the buckets hold; a bucket without new rows ends up empty."""
         self._write(rows, buckets)
 
+    def buckets(self) -> list[int]:
+        """Every bucket that ever got rows."""
+        return sorted(r["bucket"] for r in self._log().select("bucket").distinct().collect())
+
+    def within(self, rows: DataFrame, buckets: Iterable[int]) -> DataFrame:
+        """Those of ``rows`` whose time is in the buckets."""
+        return rows.where(self.bucket_of(F.col(self.at)).isin(*buckets))
+
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of some buckets or of all; only their folders are read."""
         log = self._log()
-        if buckets is not None:
-            log = log.where(F.col("bucket").isin(*buckets))
         since = log.groupBy("bucket").agg(F.coalesce(F.max(F.when(F.col("replaces"), F.col("version"))), F.lit(0)).alias("since"))
-        current = log.join(since, "bucket").where("version >= since and folder is not null").select("folder")
-        folders = sorted(r["folder"] for r in current.collect())
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        current = (F.col("version") >= F.col("since")) & (F.lit(True) if buckets is None else F.col("bucket").isin(*buckets))
+        entries = log.where("folder is not null").join(since, "bucket").select("folder", current.alias("current")).collect()
+        wanted, rest = {r["folder"] for r in entries if r["current"]}, {r["folder"].rsplit("/", 1)[0] for r in entries if not r["current"]}
+        whole = {f.rsplit("/", 1)[0] for f in wanted} - rest  # read as one, which spares a listing for each bucket
+        parts = {f for f in wanted if f.rsplit("/", 1)[0] in rest}
+        if not wanted:
+            return self._empty()
+        found = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*sorted(whole | parts))
+        return found.select(*[f.name for f in self._empty().schema])
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)

@@ -4,9 +4,6 @@ Every job takes the table folder and an output folder.  When no output
 folder is given, a fresh one is created under the cluster's checkpoint
 folder (``spark.checkpoint.dir``), never in machine-local temporary space.
 
-* :func:`metric_alarm_job` - lands the metric feed as a stream, derives
-  gauges, stores points, grades and stores every alert, and appends the
-  condensed alarm records.
 * :func:`zabbix_item_job`, :func:`log_search_job` - the item and log feeds.
 * :func:`network_device_job` - switch, router and probe metrics as points.
 * Dashboard refreshes and the nightly report upsert day snapshots.
@@ -21,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import catalog as C
 from vigil.functions.columns import as_date, as_utc, shortest_text
-from vigil.operators import counters, gauges, records, reports, routing, rules
+from vigil.operators import counters, gauges, records, reports, routing
 from vigil.operators import dashboards as D
 from vigil.operators import workorders as W
 from vigil.plans import boards, common, stores
@@ -66,44 +63,6 @@ def gauge_rows(samples: DataFrame, size="2 s") -> DataFrame:
     return out
 
 
-def metric_alarm_job(spark: SparkSession, root: str, out: str | None = None, size="2 s",
-                     burst_n: int = 3, burst_within="10 s", escalation_within="20 s") -> DataFrame:
-    """The main monitoring job.
-
-    1. Land metric_feed as a stream (checkpointed; resumes after a stop).
-    2. Quarantine rejected payloads with a reason.
-    3. Derive gauges and store them as points partitioned by day; store
-       Windows volume labels when they change.
-    4. Grade every gauge against the current rules and store every alert.
-    5. Append alarm records of bursts and escalations, once per key.
-
-    Returns the condensed alarm records of the whole landed feed.
-    """
-    d = job_dir(spark, "metric_alarm_job", out)
-    raw = land_feed(spark, root, "metric_feed", f"{d}/landed/metric_feed", f"{d}/checkpoints/metric_feed")
-    # Each landed offset is parsed once; rejects go to quarantine, and typed
-    # samples and gauges are written once and read back, so every derivation
-    # and sink starts from a table instead of re-parsing the feed.
-    parsed = stores.materialize(spark, f"{d}/parsed", feeds.parse_coded(feeds.unique_offsets(raw)))
-    stores.append_new(spark, f"{d}/quarantine",
-                      parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "payload", "reason"),
-                      ["seq"])
-    samples = stores.materialize(spark, f"{d}/samples", feeds.samples_from_parsed(parsed))
-    g = stores.materialize(spark, f"{d}/gauges", gauge_rows(samples, size))
-    stores.write_points(spark, f"{d}/points", records.series_points(g))
-    stores.append_changed(spark, f"{d}/disk_labels", records.disk_labels(samples), ["host", "instance"],
-                          ["label"])
-    th = common.thresholds(spark, root)
-    alerts = rules.grade_alerts(g, th)
-    stores.append_new(spark, f"{d}/alerts", alerts, ["host", "metric", "instance", "ts", "seq", "level"])
-    stored = spark.read.parquet(f"{d}/alerts")
-    condensed = stores.materialize(spark, f"{d}/condensed",
-                                   records.condensed_alarms(stored, burst_n, burst_within, escalation_within))
-    key = ["pattern", "host", "metric", "instance", "ts", "level_id"]
-    stores.append_new(spark, f"{d}/alarm_records", condensed, key)
-    return condensed
-
-
 # --- polled items -------------------------------------------------------------
 
 def zabbix_item_job(spark: SparkSession, root: str, out: str | None = None, size="5 s") -> DataFrame:

@@ -132,6 +132,12 @@ def materialize(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def latest_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The working table that :func:`materialize` wrote last, if any."""
+    v = _current_version(spark, target)
+    return None if v is None else spark.read.parquet(f"{target}/v={v:06d}")
+
+
 def append_changed(spark: SparkSession, target: str, rows: DataFrame, keys: list[str],
                    values: list[str], order: str = "ts") -> None:
     """Append rows whose ``values`` differ from the latest stored row of their key.

@@ -1,8 +1,5 @@
-"""Streaming forms of windowed and rule-driven operators.
+"""Streaming forms of windowed operators.
 
-* :func:`grade_stream` - grades each micro-batch against the rule tables as
-  they are at that moment (re-read inside ``foreachBatch``), so rule
-  changes apply to later samples without restarting the query.
 * :func:`top_hosts_stream` - sample counts per host and tumbling window with
   a watermark; each window is ranked once, after it closes.
 * :func:`keyed_windows_stream` - per key and window, the event times of the
@@ -11,53 +8,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import duration_us
-from vigil.operators import routing, rules
-from vigil.plans.stores import _subdirs, append_new, exists
-from vigil.sources import feeds
+from vigil.plans.stores import append_new
 
 
 def _spark_duration(size) -> str:
     return f"{duration_us(size) // 1000} milliseconds"
 
 
-def grade_stream(raw: DataFrame, rule_rows: Callable[[], DataFrame], out: str, checkpoint: str,
-                 available_now: bool = True):
-    """Grade a raw metric stream against rules re-read for every micro-batch.
-
-    Each micro-batch is landed under ``out/landed``; payloads already landed
-    by earlier batches are redeliveries and are skipped, the rest are parsed,
-    converted and graded with the rules in force at each sample's time
-    (``rule_rows`` returns the current resolved rules), and alerts are
-    appended once per seq under ``out/alerts``.  Rule changes therefore
-    apply to later samples without restarting the query, and a replayed
-    micro-batch adds nothing.
-    """
-    spark = raw.sparkSession
-
-    def grade_batch(df: DataFrame, batch_id: int) -> None:
-        path = f"{out}/landed/batch={batch_id:09d}"
-        if not exists(spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-        batch = spark.read.parquet(path)
-        earlier = [f"{out}/landed/batch={b}" for b in _subdirs(spark, f"{out}/landed", "batch=")
-                   if int(b) < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*earlier).select("payload").distinct()
-            batch = batch.join(seen, "payload", "left_anti")
-        samples = routing.convert_units(feeds.ingest_coded_metrics(batch))
-        append_new(spark, f"{out}/alerts", rules.grade_with_live_rules(samples, rule_rows()), ["seq"])
-
-    w = raw.writeStream.foreachBatch(grade_batch).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
-
-
 def top_hosts_stream(samples: DataFrame, target: str, checkpoint: str, size="1 hour", n: int = 3,
                      delay="10 minutes", available_now: bool = True):
     """Busiest hosts per closed window: counts in append mode, ranked per batch.
