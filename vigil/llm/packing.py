@@ -12,6 +12,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ MERGED_TASKS = 32
 #: Number of the token behind each document.
 END = 2
 #: Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 #: Bytes of tokens in one batch of results.
 BATCH_BYTES = 4 << 20
 
@@ -106,6 +107,12 @@ class Encoder:
         return np.sort(np.concatenate((words.starts, cut))), np.sort(np.concatenate((words.ends, cut)))
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, which so share the words it remembers."""
+    return Encoder(path)
+
+
 @dataclass(frozen=True)
 class Piece:
     """Some tokens of a document: its first is number ``start`` of ``doc_tokens``."""
@@ -230,12 +237,10 @@ def packed(documents: DataFrame, path: str, size: int = SEQUENCE_TOKENS, open_se
     """
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
-
         def pieces() -> Iterator[Piece]:
             for batch in batches:
                 for texts in slices(batch["text"]):
-                    ids, ends = encoder.encode(texts)
+                    ids, ends = encoder(path).encode(texts)
                     for doc_id, a, b in zip(batch["doc_id"][texts.rows].to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                         yield Piece(doc_id, 0, np.append(ids[a:b], np.uint32(END)), b - a + 1)
 
