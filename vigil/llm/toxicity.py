@@ -92,11 +92,13 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """A model of ``labels.toxic``, learnt from SAMPLE_PER_CLASS documents of either label at most.
 
     The sample is the same in every run.  Rows without doc_id or label are left
-    out.  Without any labels, every text scores 0.5.
+    out; a document labelled both ways counts as toxic.  Without any labels, every text scores 0.5.
     """
-    place = F.xxhash64("doc_id")
-    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"]).withColumn("place", place)
+    known = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1) and doc_id is not null")
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("place", F.xxhash64("doc_id")))
     sample = known.where("toxic = 0").orderBy("place").limit(SAMPLE_PER_CLASS).union(known.where("toxic = 1").orderBy("place").limit(SAMPLE_PER_CLASS))
+    # Hashed anew: by the hash that chose them, the last ones learnt would all be of the rarer label.
+    sample = sample.withColumn("place", F.xxhash64("place"))
     examples = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
                 .mapInArrow(_featured, "place long, toxic int, features binary"))
     row = (examples.repartition(1).sortWithinPartitions("place", "features")
