@@ -14,6 +14,11 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
     return feeds.ingest_coded_metrics(Tables(spark, root).metric_feed)
 
 
+def switch_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Typed samples of the switches' topic, which sends the same messages."""
+    return feeds.ingest_coded_metrics(Tables(spark, root).topic_feed.where("topic = 'switch'"))
+
+
 def gauges_in(spark: SparkSession, root: str) -> DataFrame:
     """Samples in display units, as graded."""
     return routing.convert_units(samples(spark, root))

@@ -125,12 +125,19 @@ def network_points_input(samples: DataFrame, size="2 s") -> DataFrame:
 
 
 def network_device_job(spark: SparkSession, root: str, out: str | None = None, size="2 s") -> DataFrame:
-    """Network device points and the port registry."""
+    """Network device points and the port registry, from the metric feed and from the switches' topic.
+
+    Both send messages of the same kind.  Each is derived on its own, so rates
+    never mix readings of the two.
+    """
     d = job_dir(spark, "network_device_job", out)
-    samples = stores.materialize(spark, f"{d}/samples", common.samples(spark, root))
-    pts = stores.materialize(spark, f"{d}/run_points", records.series_points(network_points_input(samples, size)))
+    sampled = [stores.materialize(spark, f"{d}/{name}_samples", samples(spark, root))
+              for name, samples in (("metric", common.samples), ("switch", common.switch_samples))]
+    points = [records.series_points(network_points_input(s, size)) for s in sampled]
+    pts = stores.materialize(spark, f"{d}/run_points", points[0].unionByName(points[1]))
     stores.write_points(spark, f"{d}/points", pts)
-    stores.append_new(spark, f"{d}/port_registry", records.port_registry(samples), ["host", "port"])
+    ports = records.port_registry(sampled[0].unionByName(sampled[1]))
+    stores.append_new(spark, f"{d}/port_registry", ports, ["host", "port"])
     return pts.select("series", "ts", "value", "tags")
 
 

@@ -54,8 +54,8 @@ def select_device_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def named_port_rates(spark: SparkSession, root: str) -> DataFrame:
-    """ZTE port rates keyed by decoded port name."""
-    return routing.named_port_rates(common.samples(spark, root)).select(
+    """ZTE port rates of the switches' topic, keyed by decoded port name."""
+    return routing.named_port_rates(common.switch_samples(spark, root)).select(
         "seq", "host", "metric", "instance", "ts", "value")
 
 
