@@ -4,7 +4,7 @@ Every job takes the table folder and an output folder.  When no output
 folder is given, a fresh one is created under the cluster's checkpoint
 folder (``spark.checkpoint.dir``), never in machine-local temporary space.
 
-* :func:`zabbix_item_job`, :func:`log_search_job` - the item and log feeds.
+* :func:`log_search_job` - the log feed.
 * :func:`network_device_job` - switch, router and probe metrics as points.
 * Dashboard refreshes and the nightly report upsert day snapshots.
 """
@@ -63,31 +63,6 @@ def gauge_rows(samples: DataFrame, size="2 s") -> DataFrame:
     return out
 
 
-# --- polled items -------------------------------------------------------------
-
-def zabbix_item_job(spark: SparkSession, root: str, out: str | None = None, size="5 s") -> DataFrame:
-    """Polled items: text readings stored by key, load ratios, downsampled points.
-
-    Returns the points of the first reading per ip, OID and window.
-    """
-    d = job_dir(spark, "zabbix_item_job", out)
-    raw = land_feed(spark, root, "oid_feed", f"{d}/landed/oid_feed", f"{d}/checkpoints/oid_feed")
-    items = stores.materialize(spark, f"{d}/items", feeds.ingest_oid_metrics(raw))
-    text = records.text_metrics(items)
-    stores.upsert_snapshot(spark, f"{d}/text_metrics", text, ["row_key"], _run_day(items))
-    stores.append_new(spark, f"{d}/load_ratio", gauges.load_ratio(items, size), ["ip", "window_start"])
-    first = gauges.first_per_window(items, size)
-    pts = stores.materialize(spark, f"{d}/run_points", records.oid_points(first))
-    stores.write_points(spark, f"{d}/points", pts)
-    return pts.select("series", "ts", "value", "tags")
-
-
-def _run_day(df: DataFrame):
-    """Stamp for key-value stores without a day: the latest event time seen."""
-    r = df.agg(F.max("ts").alias("m")).collect()[0]["m"]
-    return as_utc(r) if r is not None else as_utc("1970-01-01")
-
-
 # --- device logs --------------------------------------------------------------
 
 def log_search_job(spark: SparkSession, root: str, out: str | None = None, min_level: str = "warning",
