@@ -35,3 +35,34 @@ def test_repeated_text_goes_and_wrappers_stay(spark):
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
     got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Title {i}\n\nText {i} of the article" for i in range(12)}
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://a.example/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_words_inside_a_block_stay(spark):
+    page = """<html><head><title>T</title><body><article><pre>run() <span class="token comment"># keep me</span></pre>
+<p>First, <span class="notice">second</span> and <a class="share" href="/x">this link</a>.<p>One sen<script>track("<p>")</script>tence<noscript><p>off</p></noscript> stays whole.</article></body></html>"""
+    assert texts_of(spark, [page]) == ["run() # keep me\n\nFirst, second and this link.\n\nOne sentence stays whole."]
+
+
+def test_templates_of_few_pages(spark):
+    page = "<html><body><div class=x1><p>Text {0} of the article, which is long enough</div><div class=x2><p>All rights reserved</div></body></html>"
+    for n in (2, 3, 9, 10):
+        assert texts_of(spark, [page.format(i) for i in range(n)]) == [f"Text {i} of the article, which is long enough" for i in range(n)]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<html><body><div><p>A long text that both of the pages have<p>and more of it<p>Seen {0} times</div></body></html>"
+    assert texts_of(spark, [page.format(i) for i in range(2)]) == [f"A long text that both of the pages have\n\nand more of it\n\nSeen {i} times" for i in range(2)]
+
+
+def test_footers_longer_than_the_article(spark):
+    page = "<html><body><div class=ad>Buy the best flour there is</div><article><p>{}</article><footer class=f>Owned by the mill and its many heirs</footer></body></html>"
+    assert texts_of(spark, [page.format("Short")]) == ["Short"]
+
+
+def test_no_pages(spark):
+    assert texts_of(spark, []) == []

@@ -5,7 +5,8 @@ host form an equivalence class.  A text in one class with an element that most
 pages have belongs to the host's template and is removed.  Of what varies, the
 innermost element that holds most is the main slot; titles, leads and sections
 often stand in others, so those stay unless they only link.  Tags and names
-that mark page furniture hide an element only if the main slot is not in it.
+that mark page furniture hide an element only if the main slot is not in it,
+and never words inside a block.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table thead tbody tfoot tr td th figure figcaption address hr".split()) | INLINE
 #: Elements whose text is not shown as such.
 UNSEEN = frozenset("head title script style noscript template button select textarea iframe svg object".split())
+#: Elements that a head holds; any other ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that are furniture unless they hold the main slot.
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 #: Words in class, id or role that mark the same.
@@ -39,8 +42,10 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Share of the text that the main slot holds at least.
 MAIN_SHARE = 0.5
-#: Pages that must share a text before it can belong to a template; fewer may be copies of an article.
-TEMPLATE_PAGES = 10
+#: Characters that the pages of a host must share of a text, all in all, before it counts as repeated; short ones recur by chance.
+SHARED = 32
+#: Elements that never hold the main slot.
+NEVER_MAIN = frozenset("nav footer aside menu".split())
 #: Begins the path segment of an element that is marked as furniture.
 MARK = "!"
 
@@ -72,21 +77,28 @@ class Blocks(HTMLParser):
         self.words, self.links = [], True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        unseen = bool(self.stack) and self.stack[-1][2]
+        if unseen and self.stack[-1][0] == "head" and tag not in HEAD:  # its end tag may be left out
+            self.stack.pop()
+            unseen = False
         if tag in VOID:
-            self.words.append(" ") if tag in INLINE else self.cut()
+            if tag in INLINE:
+                self.words.append(" ")
+            elif not unseen:
+                self.cut()
             return
-        if tag not in INLINE:
+        if not unseen and tag not in INLINE | UNSEEN:
             self.cut()
         if closes := _CLOSES_ITSELF.get(tag):
             for i in range(len(self.stack) - 1, -1, -1):
                 if self.stack[i][0] in closes:
                     del self.stack[i:]
-                elif self.stack[i][0] in _HOLDS:
+                elif self.stack[i][0] in _HOLDS | UNSEEN:
                     break
         names = dict(attrs)
         marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
         marked = tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, *_ in self.stack) or tag not in ("html", "body", "main", "article") and bool(_MARKS.search(marks))
-        hidden = tag in UNSEEN or "hidden" in names or marked and tag in INLINE
+        hidden = tag in UNSEEN or "hidden" in names
         path = self.path()
         if tag not in LEAVES or marked and tag not in INLINE:
             classes = ".".join((names.get("class") or "").replace("/", "|").split())
@@ -97,7 +109,7 @@ class Blocks(HTMLParser):
         self.stack.append((tag, path, hidden or above, role))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not (self.stack and self.stack[-1][2]):
             self.cut()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
@@ -124,6 +136,11 @@ def owner(path: str) -> str:
     return "" if at < 0 else path if end < 0 else path[:end]
 
 
+def may_be_main(mark: str) -> bool:
+    """Whether an article may stand in this element, as one marked by its class names alone."""
+    return mark.rpartition("/" + MARK)[2].partition(".")[0] not in NEVER_MAIN
+
+
 def text_key(path: str, text: str) -> int:
     return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
@@ -138,7 +155,7 @@ def main_text(html: str | None, slot: str | None, template: list[int] | None) ->
     slot, template = slot or "", frozenset(template or ())
     blocks = Blocks(html or "").blocks
     shown = [b for b in blocks if not (mark := owner(b[0])) or within(slot, mark)]
-    if not shown and (sizes := Counter(owner(path) for path, text, links in blocks if not links for _ in text)):
+    if not shown and (sizes := Counter(mark for path, text, links in blocks if not links and may_be_main(mark := owner(path)) for _ in text)):
         slot = max(sizes, key=sizes.get)  # a page of another layout than most of its host
         shown = [b for b in blocks if not (mark := owner(b[0])) or within(slot, mark)]
     varied = [b for b in shown if text_key(b[0], b[1]) not in template] if template else shown
@@ -167,16 +184,21 @@ def templates(pages: DataFrame) -> DataFrame:
     vectors = stored(found.groupBy("host", "path", "text").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size")), "vectors")
     elements, texts = vectors.where("text is null"), vectors.where("text is not null")
     most = elements.groupBy("host").agg(F.max("pages").alias("most"))
-    classes = (elements.where(F.col("pages") >= TEMPLATE_PAGES).select("host", "vector", "pages").distinct()
-               .join(most, "host").where(2 * F.col("pages") >= F.col("most")).select("host", "vector"))
-    fixed = texts.where(F.col("pages") >= TEMPLATE_PAGES).join(classes, ["host", "vector"], "left_semi").select("host", "text")
+    shared = F.col("pages") > 1
+    classes = elements.where(shared).select("host", "vector", "pages").distinct().join(most, "host").where(2 * F.col("pages") >= F.col("most"))
+    fixed = texts.where(shared & (F.col("size") >= SHARED)).join(classes, ["host", "vector"], "left_semi")
+    # Of n pages, a template holds at most (n - 1) / n of the text: two that share more are copies of one article.
+    held = fixed.groupBy("host").agg(F.sum("size").alias("held")).join(texts.groupBy("host").agg(F.sum("size").alias("whole")), "host").join(most, "host")
+    fixed = fixed.join(held.where(F.col("held") * F.col("most") <= F.col("whole") * (F.col("most") - 1)), "host", "left_semi").select("host", "text")
     template = fixed.groupBy("host").agg(F.collect_set("text").alias("template"))
 
-    often = texts.where(F.col("pages") >= TEMPLATE_PAGES).join(fixed, ["host", "text"], "left_anti")
-    varied = texts.where(F.col("pages") < TEMPLATE_PAGES).unionByName(often.select(texts.columns))
+    varied = texts.where(~shared).unionByName(texts.where(shared).join(fixed, ["host", "text"], "left_anti").select(texts.columns))
     places = varied.groupBy("host", "path").agg(F.sum("size").alias("size")).withColumn("owner", F.regexp_extract("path", f"^(.*/{MARK}[^/]*)", 1))
-    owners = places.groupBy("host", "owner").agg(F.sum("size").alias("whole"))
-    main = owners.groupBy("host").agg(F.max_by(F.struct("owner", "whole"), F.struct("whole", "owner")).alias("main")).select("host", "main.*")
+    places = places.where(~F.col("owner").rlike(f"/{MARK}({'|'.join(sorted(NEVER_MAIN))})([.][^/]*)?$"))
+    # An article or main element without a mark outdoes longer texts in marked elements.
+    places = places.withColumn("named", (F.col("owner") == "") & F.col("path").rlike("/(article|main)([./]|$)"))
+    owners = places.groupBy("host", "owner").agg(F.sum("size").alias("whole"), F.bool_or("named").alias("named"))
+    main = owners.groupBy("host").agg(F.max_by(F.struct("owner", "whole"), F.struct("named", "whole", "owner")).alias("main")).select("host", "main.*")
     parts = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice(parts, 1, i), "/").alias("path")))
     held = (places.join(main, ["host", "owner"]).select("host", "whole", "size", F.inline(above))
