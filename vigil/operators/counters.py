@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import catalog as C
-from vigil.functions.columns import latest, window_start
+from vigil.functions.columns import duration_us, latest, utc_date, window_start
 from vigil.operators.sequences import attach_offset, positions, time_bucket
 
 
 def counter_bit_rate(samples: DataFrame, series: dict | None = None, bucket="1 day") -> DataFrame:
-    """Per (host, counter, instance): 8 * delta bytes / delta seconds.
+    """Per (host, counter, instance): 8 * delta bytes / delta seconds."""
+    return held_bit_rates(samples, series, bucket).drop("ts_prev")
+
+
+def held_bit_rates(samples: DataFrame, series: dict | None = None, bucket="1 day") -> DataFrame:
+    """Bit rates with ``ts_prev``, the time of the reading before, from which each holds.
 
     ``series`` maps a byte-counter code to the metric the rate is stored as.
     The previous reading of a series is found by position (spread over time
@@ -34,7 +39,7 @@ def counter_bit_rate(samples: DataFrame, series: dict | None = None, bucket="1 d
     secs = (F.unix_micros("ts") - F.unix_micros("_pt")) / F.lit(1_000_000.0)
     s = s.where(F.col("_pv").isNotNull() & (F.col("value") >= F.col("_pv")) & (secs > 0))
     return s.select("host", F.element_at(out, F.col("metric")).alias("metric"), "instance",
-                    (F.lit(8.0) * (F.col("value") - F.col("_pv")) / secs).alias("value"), "ts", "seq")
+                    (F.lit(8.0) * (F.col("value") - F.col("_pv")) / secs).alias("value"), "ts", "seq", F.col("_pt").alias("ts_prev"))
 
 
 def counter_error_ratio(samples: DataFrame, size="2 s", counters: dict | None = None) -> DataFrame:
@@ -91,3 +96,25 @@ def top_n_per_window(samples: DataFrame, size="1 hour", n: int = 3) -> DataFrame
     w = Window.partitionBy("window_start").orderBy(F.col("samples").desc(), F.col("host").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("window_start", F.col("rank").cast("int").alias("rank"), "host", "samples"))
+
+
+def port_traffic(rates: DataFrame, max_gap="10 minutes", slot="5 minutes") -> DataFrame:
+    """Monthly traffic of each port from its :func:`held_bit_rates`: bytes, peak and 95th-percentile rate.
+
+    A rate counts in every slot in which it holds, by the time for which it
+    does; one that holds for more than ``max_gap`` is left out.
+    """
+    size = duration_us(slot)
+    start, end = F.unix_micros("ts_prev"), F.unix_micros("ts")
+    r = rates.where(end - start <= duration_us(max_gap)).select(
+        "host", "metric", "instance", "value", start.alias("_from"), end.alias("_to"),
+        F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))).alias("_slot"))
+    secs = (F.least("_to", (F.col("_slot") + 1) * size) - F.greatest("_from", F.col("_slot") * size)) / F.lit(1e6)
+    slots = r.withColumn("_secs", secs).groupBy("host", "metric", "instance", "_slot").agg(
+        F.sum(F.col("value") * F.col("_secs")).alias("_bits"), F.sum("_secs").alias("_secs"))
+    month = F.trunc(utc_date(F.timestamp_micros(F.col("_slot") * size)), "month")
+    rate = F.col("_bits") / F.col("_secs")
+    # A month has fewer than 9,000 slots, so a port's rates fit in one group.
+    return slots.withColumn("_rate", rate).groupBy(month.alias("month"), "host", "metric", "instance").agg(
+        F.count(F.lit(1)).alias("slots"), (F.sum("_bits") / 8).alias("bytes"), F.max("_rate").alias("peak_rate"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _rate)").alias("p95_rate"))

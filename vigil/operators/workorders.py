@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import catalog as C
 from vigil.functions.columns import UTC, as_date, as_utc, on_day, percent_text, utc_date
+from vigil.operators.sequences import positions
 
 DEFAULT_AS_OF = "2026-03-14 12:00:00"
 
@@ -178,3 +179,31 @@ def knowledge_share(knowledge: DataFrame, types=range(1, 4)) -> DataFrame:
     g = knowledge.agg(F.count(F.lit(1)).alias("_all"),
                       *[F.count_if(F.col("type") == k).alias(f"_t{k}") for k in types])
     return g.select(*[percent_text(f"_t{k}", "_all").alias(f"type{k}") for k in types])
+
+
+def work_order_times(work_order: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per month of creation and type: how many orders started, finished and started late, and
+    the median and 90th percentile of the hours they waited and took.
+
+    Percentiles are values that occur.  Each is found by its position, with the
+    hours of a month spread over tasks by their length.
+    """
+    o = work_order.dropDuplicates(["id"])
+    created, planned, started, finished = (F.col(c) for c in ("create_time", "predict_start_time", "handle_start_time", "handle_finish_time"))
+    key = F.struct(F.trunc(utc_date(created), "month").alias("month"), F.col("type").alias("type")).alias("key")
+    late = (started > planned) | (started.isNull() & (planned < F.lit(as_utc(as_of))))
+    counts = o.groupBy(key).agg(F.count(F.lit(1)).alias("orders"), F.count("handle_start_time").alias("started"),
+                                F.count("handle_finish_time").alias("finished"), F.count_if(late).alias("late"))
+
+    def hours(since, until) -> F.Column:
+        return (F.unix_micros(until) - F.unix_micros(since)) / F.lit(3.6e9)
+
+    spans = o.select(key, F.inline(F.array(F.struct(F.lit("wait").alias("span"), hours(created, started).alias("hours")),
+                                           F.struct(F.lit("work").alias("span"), hours(started, finished).alias("hours"))))).where("hours >= 0")
+    spans = positions(spans.withColumn("_b", F.floor("hours")), ["key", "span"], ["hours"], "_b")
+    many = spans.groupBy("key", "span").agg(F.count(F.lit(1)).alias("_n"))
+    rank = {p: F.floor((F.col("_n") * p + 99) / 100) - 1 for p in (50, 90)}
+    ranked = spans.join(many, ["key", "span"]).where((F.col("pos") == rank[50]) | (F.col("pos") == rank[90]))
+    found = ranked.groupBy("key").agg(*[F.max(F.when((F.col("span") == s) & (F.col("pos") == rank[p]), F.col("hours"))).alias(f"{s}_p{p}")
+                                        for s in ("wait", "work") for p in (50, 90)])
+    return counts.join(found, "key", "left").select("key.*", "orders", "started", "finished", "late", "wait_p50", "wait_p90", "work_p50", "work_p90")

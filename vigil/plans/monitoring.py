@@ -6,6 +6,10 @@
 * :func:`metric_anomaly_job` - readings out of their own recent range.
 * :func:`capacity_forecast_job` - when each disk volume will be full.
 * :func:`monitoring_coverage_job` - silent assets and unregistered addresses.
+* :func:`fault_readings_job` - what a device measured just before it logged a fault.
+* :func:`log_pattern_job` - logs summed up as patterns, new ones marked.
+* :func:`port_traffic_job` - monthly traffic and 95th-percentile rate of each port.
+* :func:`work_order_times_job` - how long work orders wait and take.
 
 Every job takes the table folder; those that store something also take an output
 folder (:func:`vigil.plans.jobs.job_dir`).
@@ -17,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import catalog as C
-from vigil.operators import coverage, gauges, incidents, trends
+from vigil.functions.columns import duration_us
+from vigil.operators import counters, coverage, faults, gauges, incidents, routing, trends, workorders
 from vigil.operators.patterns import cut_lineage
 from vigil.plans import common, stores
 from vigil.plans.buckets import BucketTable
@@ -26,6 +31,9 @@ from vigil.sources import feeds
 from vigil.sources.tables import Tables
 from vigil.streaming.landing import feed_stream
 
+LINE = "seq long, ts timestamp, hostname string, message string"
+FAULT = ("log_seq long, log_ts timestamp, hostname string, message string, host string, metric string, instance string, "
+         "reading_ts timestamp, value double")
 SAMPLE = "payload_id long, host string, metric string, instance string, ts timestamp, value double, seq long"
 
 
@@ -121,3 +129,62 @@ def monitoring_coverage_job(spark: SparkSession, root: str, as_of=AS_OF, silent_
                exporters.select(F.substring_index("host", ":", 1).alias("key"), "ts")]
     logs = common.logs(spark, root).select(F.col("hostname").alias("key"), "ts")
     return coverage.monitoring_coverage(t.asset, metrics, logs, as_of, silent_after)
+
+
+class FaultReadings:
+    """Serious log lines beside the readings before them, while both feeds run.
+
+    Lines and samples are stored by the hour of their own time.  A batch derives
+    the hours of lines again that its lines or samples bear on, so it doesn't
+    matter which feed comes first, or late, or twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, path: str, before="30 minutes"):
+        self.spark, self.root, self.before = spark, root, before
+        self.reach = -(-duration_us(before) // duration_us("1 hour"))  # hours that a reading bears on after its own
+        self.lines = BucketTable(spark, f"{path}/lines", LINE)
+        self.samples = BucketTable(spark, f"{path}/samples", SAMPLE)
+        self.found = BucketTable(spark, f"{path}/faults", FAULT, "log_ts")
+
+    def take(self, batch: DataFrame) -> None:
+        """Add messages of both feeds: ``feed`` ('log' or 'metric'), ``seq`` and ``text``."""
+        logs = feeds.ingest_logs(batch.where("feed = 'log'").select("seq", F.col("text").alias("line")))
+        hours = set(self.lines.add(routing.filter_log_severity(logs).where("ts is not null").select("seq", "ts", "hostname", "message")))
+        parsed = feeds.parse_coded(batch.where("feed = 'metric'").select("seq", F.col("text").alias("payload"))).where("reason is null and value is not null")
+        new = parsed.select(F.xxhash64("payload").alias("payload_id"), *trends.SERIES, "ts", "value", "seq")
+        measured = self.samples.add(_distinct_samples(new))
+        hours |= {h + k for h in measured for k in range(self.reach + 1)} & set(self.lines.buckets())
+        if hours:
+            samples = _distinct_samples(self.samples.read({h - k for h in hours for k in range(self.reach + 1)}))
+            asset = Tables(self.spark, self.root).asset
+            self.found.replace(faults.fault_readings(self.lines.read(hours).distinct(), samples, asset, self.before), hours)
+
+
+def fault_readings_job(spark: SparkSession, root: str, out: str | None = None, before="30 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """What each device measured just before its serious log lines.
+
+    Takes what both feeds have since the last run and stops; the next run goes on from there.
+    """
+    d = job_dir(spark, "fault_readings_job", out)
+    table = FaultReadings(spark, root, d, before)
+    logs = feed_stream(spark, root, "log_feed", max_files_per_trigger).select(F.lit("log").alias("feed"), "seq", F.col("line").alias("text"))
+    metrics = feed_stream(spark, root, "metric_feed", max_files_per_trigger).select(F.lit("metric").alias("feed"), "seq", F.col("payload").alias("text"))
+    query = (logs.unionByName(metrics).writeStream.foreachBatch(lambda batch, _: table.take(batch))
+             .option("checkpointLocation", f"{d}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.found.read()
+
+
+def log_pattern_job(spark: SparkSession, root: str, day="2026-03-14") -> DataFrame:
+    """Patterns of all log messages up to a day, and which of them are new."""
+    return faults.log_patterns(Tables(spark, root).log_feed, day)
+
+
+def port_traffic_job(spark: SparkSession, root: str, max_gap="10 minutes") -> DataFrame:
+    """Traffic, peak and 95th-percentile rate per month and port, by which links are billed."""
+    return counters.port_traffic(counters.held_bit_rates(common.samples(spark, root)), max_gap)
+
+
+def work_order_times_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Waiting and working times of work orders per month and type."""
+    return workorders.work_order_times(Tables(spark, root).work_order, as_of)
