@@ -241,3 +241,31 @@ def test_an_exporter_message_with_an_impossible_time_is_left_out(spark):
     raw = spark.createDataFrame([(message % t, i) for i, t in enumerate(times)] + [(message % times[3], 9)], "payload string, seq long")
     found = feeds.ingest_labelled_metrics(raw).select("family", "host", "metric", "ts", "seq", "value").collect()
     assert sorted(tuple(r) for r in found) == [("node", "10.0.0.1", "load1", at(5), i, 2.0) for i in (3, 4)]
+
+
+# --- sequences -----------------------------------------------------------------
+
+def plain_sequences(alarms, within=dt.timedelta(minutes=10)):
+    follows, counts = defaultdict(int), defaultdict(int)
+    for a in alarms:
+        counts[a.indice_id] += 1
+        for n in {b.indice_id for b in alarms if (b.room, b.zone) == (a.room, a.zone) and a.time_occur < b.time_occur <= a.time_occur + within}:
+            follows[a.indice_id, n] += 1
+    usual = {n: sum(c for (_, m), c in follows.items() if m == n) / len(alarms) for _, n in follows}
+    return {(a, n): (c, counts[a], c / counts[a], usual[n], c / counts[a] / usual[n]) for (a, n), c in follows.items() if a != n}
+
+
+def test_alarm_sequences(spark, root):
+    t = Tables(spark, root)
+    alarms = incidents.located_alarms(t.alarm, t.asset).where("indice_id is not null").collect()
+    found = monitoring.alarm_sequence_job(spark, root).collect()
+    want = plain_sequences(alarms)
+    assert {(r.first_id, r.next_id) for r in found} == want.keys() and len(found) == len(want)
+    assert all(close(a, b) for r in found for a, b in zip(tuple(r)[2:], want[r.first_id, r.next_id]))
+
+
+def test_alarms_at_one_time_are_no_sequence(spark):
+    # Made up for the test: two causes at once, their consequence just in time, and one a moment too late.
+    rows = [("r", "z", 1, at(0)), ("r", "z", 2, at(0)), ("r", "z", 3, at(600)), ("r", "z", 3, at(600)), ("r", "z", 4, at(1200.5)), ("r", "y", 5, at(1))]
+    found = incidents.alarm_sequences(spark.createDataFrame(rows, "room string, zone string, indice_id long, time_occur timestamp")).collect()
+    assert sorted((r.first_id, r.next_id, r.cases, r.alarms, r.share, round(r.lift, 9)) for r in found) == [(1, 3, 1, 1, 1.0, 3.0), (2, 3, 1, 1, 1.0, 3.0)]

@@ -1,5 +1,5 @@
-"""Alarms seen together: incidents of one machine-room zone, and what a device
-logged before its alarms.
+"""Alarms seen together: incidents of one machine-room zone, which alarms follow
+which, and what a device logged before its alarms.
 
 Zones and devices are cut into time buckets, so none is ordered in one task.
 """
@@ -90,3 +90,28 @@ def alarm_context(alarm: DataFrame, asset: DataFrame, logs: DataFrame, before="3
     return once.join(logged, "code", "left").join(others, "code", "left").select(
         "code", "asset_id", "time_occur", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("logs", "serious_logs")],
         "last_serious", F.coalesce("other_alarms", F.lit(0)).cast("long").alias("other_alarms"))
+
+
+def alarm_sequences(alarms: DataFrame, within="10 minutes") -> DataFrame:
+    """How often alarms of one indicator are followed by those of another in the same zone.
+
+    ``alarms`` are located alarms.  ``lift`` compares that share with the share
+    of all alarms that the other follows.  Alarms never meet each other in
+    pairs: each asks once for every indicator seen nearby, and takes its next
+    alarm from a scan against time within a bucket.
+    """
+    span = duration_us(within)
+    back = (-F.unix_micros("time_occur")).alias("at")
+    a = alarms.where("indice_id is not null").groupBy(*ZONE, "indice_id", back).agg(F.count(F.lit(1)).alias("n"))
+    a = a.withColumn("_b", F.floor(F.col("at") / F.lit(span)).cast("long"))
+    series = F.struct(*ZONE, F.col("indice_id").alias("next_id")).alias("series")
+    near = a.select(*ZONE, series, F.explode(F.array("_b", F.col("_b") + 1)).alias("_b")).distinct()
+    asked = a.join(near, [*ZONE, "_b"]).select("series", "at", "_b", F.lit(0).alias("_kind"), F.col("indice_id").alias("first_id"), "n")
+    seen = a.select(series, "at", "_b", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("first_id"), F.lit(0).cast("long").alias("n"))
+    # Equal times don't count, so those who ask come first.
+    both = last_at_or_before(seen.unionByName(asked), ["series"], {"next_at": F.when(F.col("_kind") == 1, F.col("at"))}, "_b", ("at", "_kind", "first_id"))
+    followed = both.where((F.col("_kind") == 0) & (F.col("at") - F.col("next_at") <= span)).groupBy("first_id", F.col("series.next_id").alias("next_id")).agg(F.sum("n").alias("cases"))
+    usual = followed.groupBy("next_id").agg(F.sum("cases").alias("_followed")).crossJoin(a.agg(F.sum("n").alias("_all")))
+    share, usual_share = F.col("cases") / F.col("alarms"), F.col("_followed") / F.col("_all")
+    return (followed.where("first_id != next_id").join(a.groupBy(F.col("indice_id").alias("first_id")).agg(F.sum("n").alias("alarms")), "first_id").join(usual, "next_id")
+            .select("first_id", "next_id", "cases", "alarms", share.alias("share"), usual_share.alias("usual_share"), (share / usual_share).alias("lift")))

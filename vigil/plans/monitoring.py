@@ -6,6 +6,7 @@
 * :func:`metric_anomaly_job` - readings out of their own recent range.
 * :func:`capacity_forecast_job` - when each disk volume will be full.
 * :func:`monitoring_coverage_job` - silent assets and unregistered addresses.
+* :func:`alarm_sequence_job` - which alarms tend to follow which.
 * :func:`fault_readings_job` - what a device measured just before it logged a fault.
 * :func:`log_pattern_job` - logs summed up as patterns, new ones marked.
 * :func:`port_traffic_job` - monthly traffic and 95th-percentile rate of each port.
@@ -175,6 +176,12 @@ def fault_readings_job(spark: SparkSession, root: str, out: str | None = None, b
     return table.found.read()
 
 
+def alarm_sequence_job(spark: SparkSession, root: str, within="10 minutes") -> DataFrame:
+    """Which alarms tend to follow which in a zone, to tell causes from consequences."""
+    t = Tables(spark, root)
+    return incidents.alarm_sequences(cut_lineage(incidents.located_alarms(t.alarm, t.asset)), within)
+
+
 def log_pattern_job(spark: SparkSession, root: str, day="2026-03-14") -> DataFrame:
     """Patterns of all log messages up to a day, and which of them are new."""
     return faults.log_patterns(Tables(spark, root).log_feed, day)
