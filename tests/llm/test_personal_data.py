@@ -5,10 +5,12 @@ All addresses, cards and phone numbers here are made up for the test.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from vigil.llm.personal_data import passes_luhn, personal_data, personal_spans, sanitised
+from vigil.llm.personal_data import KINDS, passes_luhn, personal_data, personal_spans, sanitised
+from vigil.llm.queries import personal_data_spans
 
 PLAIN = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -28,6 +30,17 @@ def test_spans_equal_the_plain_patterns():
     assert personal_spans("a" * 300_000 + "1" * 300_000) == []
 
 
+def test_query_counts_each_kind(spark, scratch_dir):
+    texts = [None, "", "a@b.co and c@d.co", "at 192.168.0.1", "😀 4111 1111 1111 1111", "+49 (30) 123456", "+49 (30) 123456, 10.0.0.1, 10.0.0.2 or a@b.co"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_spans(spark, scratch_dir).collect()}
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(got.items())] == [
+        (0, 0, 0, 0), (0, 0, 0, 0), (2, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 2, 0, 1)]
+    for i, text in enumerate(texts):
+        spans = [(k, *m.span()) for k, (pattern, good) in enumerate(PLAIN) for m in re.finditer(pattern, text or "") if good(m[0])]
+        assert got[i].base_sha256 == hashlib.sha256(",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
+
+
 def test_revealing_words(spark):
     rows = [(i, f"please ask Rumpel of the mill at rumpel@mill.example or call {i}") for i in range(4)]
     rows += [(10 + i, f"please ask the miller of the mill or call {i} at noon") for i in range(60)] + [(90, None), (91, ""), (None, "at other@mill.example"), (10, "please ask the miller of the mill or call 0 at noon")]

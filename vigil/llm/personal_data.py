@@ -236,6 +236,11 @@ def joined_spans(spans: Column, kind) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def span_count(spans: Column, kind: int) -> Column:
+    """How many spans are of the kind with this number in KINDS."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, spans (kind, start, end) and terms (start, end, whole).
 

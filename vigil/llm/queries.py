@@ -45,7 +45,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.array(*map(F.lit, personal_data.KINDS))
     base = personal_data.joined_spans(F.col("spans"), lambda s: F.element_at(kinds, s["kind"] + 1))
     terms = personal_data.joined_spans(F.col("terms"), lambda s: F.lit(personal_data.TERM))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    counts = [personal_data.span_count(F.col("spans"), k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(terms, F.lit(""))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
 
