@@ -77,6 +77,7 @@ def test_rollups_after_restarts_and_late_and_repeated_messages(spark, small, scr
             name = next(n for n in os.listdir(f"{scratch_dir}/parts/{run}-{part}") if n.endswith(".parquet"))
             os.link(f"{scratch_dir}/parts/{run}-{part}/{name}", f"{root}/metric_feed-{run}-{part}.parquet")
         found = monitoring.metric_rollup_job(spark, root, out, max_files_per_trigger=1)
+    feed.unpersist()  # or later plans over this table would read the cached rows
     exact = {tuple(r)[:5]: tuple(r)[5:] for r in want.collect()}
     same_rollups(found, exact)
     same_rollups(monitoring.metric_rollup_job(spark, root, out), exact)  # nothing new

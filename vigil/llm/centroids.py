@@ -91,7 +91,7 @@ def seeds(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
     """The vectors whose ids hash lowest under ``seed``; fewer if there aren't as many."""
     place = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("vec_id").cast("string")).cast("binary"), 256)
     first = points.orderBy(place, "values").limit(clusters).collect()
-    return np.array([r["values"] for r in first], np.int64).reshape(len(first), -1)
+    return np.array([r["values"] for r in first], np.int64).reshape(len(first), len(first[0]["values"]) if first else 0)
 
 
 def moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
